@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.expr import DEFAULT_AS_OF
 from tracklake.operators import enrich, health
+from tracklake.operators import reports as rep
 from tracklake.sources.tables import read_table
 
 
@@ -60,3 +61,80 @@ def product_story_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def severity_normalize(spark: SparkSession, base_dir: str, unknown_as: str = "normal") -> DataFrame:
     return enrich.severity_normalize(read_table(spark, base_dir, "bugs"), unknown_as)
+
+
+# ---- aggregate reports -------------------------------------------------------
+
+
+
+
+def bug_severity_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.bug_severity_stats(read_table(spark, base_dir, "bugs"))
+
+
+def severity_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.severity_distribution(read_table(spark, base_dir, "bugs"))
+
+
+def task_status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.task_status_distribution(read_table(spark, base_dir, "tasks"))
+
+
+def distribution_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.distribution_shares(read_table(spark, base_dir, "tasks"))
+
+
+def open_bug_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.open_bug_severity(read_table(spark, base_dir, "bugs"))
+
+
+def weekly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.weekly_trends(*_t(spark, base_dir, "tasks", "bugs"))
+
+
+def daily_throughput(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return rep.daily_throughput(spark, *_t(spark, base_dir, "tasks", "bugs"), as_of=as_of)
+
+
+def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.dashboard_kpis(spark, *_t(spark, base_dir, "projects", "tasks", "bugs", "stories", "members"))
+
+
+def completion_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.completion_summary(spark, *_t(spark, base_dir, "projects", "tasks", "bugs"))
+
+
+def tasks_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.tasks_by_user(*_t(spark, base_dir, "members", "tasks"))
+
+
+def user_open_work(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.user_open_work(*_t(spark, base_dir, "members", "tasks", "bugs"))
+
+
+def project_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.project_status_counts(*_t(spark, base_dir, "projects", "tasks"))
+
+
+def project_progress(spark: SparkSession, base_dir: str, dashboard: bool = False) -> DataFrame:
+    return rep.project_progress(*_t(spark, base_dir, "projects", "tasks"), dashboard=dashboard)
+
+
+def progress_bands(spark: SparkSession, base_dir: str, thresholds=(80, 50, 20)) -> DataFrame:
+    return rep.progress_bands(*_t(spark, base_dir, "projects", "tasks"), thresholds=thresholds)
+
+
+def data_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.data_insights(*_t(spark, base_dir, "tasks", "bugs", "projects", "members", "products", "stories"))
+
+
+def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.table_row_counts(*_t(spark, base_dir, "members", "products", "projects", "tasks", "bugs"))
+
+
+def asset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.asset_overview(rep.asset_catalogue(read_table(spark, base_dir, "part")))
+
+
+def list_assets(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
+    return rep.list_assets(rep.asset_catalogue(read_table(spark, base_dir, "part")), category)
