@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.expr import DEFAULT_AS_OF
 from tracklake.operators import listing, scorecards, trends
 from tracklake.sources.tables import read_table
 
@@ -103,7 +102,7 @@ def industry_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return scorecards.industry_comparison(read_table(spark, base_dir, "dimension_scores"))
 
 
-def score_trend(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF[:10], days: int = 30) -> DataFrame:
+def score_trend(spark: SparkSession, base_dir: str, as_of: str | None = None, days: int = 30) -> DataFrame:
     return scorecards.score_trend(read_table(spark, base_dir, "dimension_scores"), as_of, days)
 
 
