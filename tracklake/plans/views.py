@@ -129,3 +129,27 @@ def asset_growth(spark: SparkSession, base_dir: str, base_volume: int = 0, base_
 
 def trend_forecast(spark: SparkSession, base_dir: str, h: int = 30) -> DataFrame:
     return trends.trend_forecast(trends.activity_series(read_table(spark, base_dir, "activities")), h)
+
+
+def apply_inserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.operators import changes
+
+    return changes.apply_inserts(*(read_table(spark, base_dir, n) for n in ("change_log", "tasks", "bugs")))
+
+
+def apply_task_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.operators import changes
+
+    return changes.apply_task_updates(read_table(spark, base_dir, "change_log"), read_table(spark, base_dir, "tasks"))
+
+
+def apply_bug_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.operators import changes
+
+    return changes.apply_bug_updates(read_table(spark, base_dir, "change_log"), read_table(spark, base_dir, "bugs"))
+
+
+def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.operators import changes
+
+    return changes.apply_deletes(*(read_table(spark, base_dir, n) for n in ("change_log", "tasks", "bugs")))
