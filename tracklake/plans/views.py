@@ -153,3 +153,21 @@ def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     from tracklake.operators import changes
 
     return changes.apply_deletes(*(read_table(spark, base_dir, n) for n in ("change_log", "tasks", "bugs")))
+
+
+def bug_text_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.ml import text
+
+    return text.bug_text_features(read_table(spark, base_dir, "bugs"))
+
+
+def bug_severity_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracklake.ml import text
+
+    return text.bug_severity_rules(read_table(spark, base_dir, "bugs"))
+
+
+def bug_tfidf(spark: SparkSession, base_dir: str, vocab_size: int = 100) -> DataFrame:
+    from tracklake.ml import text
+
+    return text.bug_tfidf(read_table(spark, base_dir, "bugs"), vocab_size)
