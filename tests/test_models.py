@@ -104,3 +104,9 @@ def test_holdout_metrics_equal_formulas(spark, sf_small):
     sst = ((m.target - m.target.mean()) ** 2).sum()
     assert math.isclose(out[("task_duration_heuristic", "r2")][0], 1 - (err**2).sum() / sst, rel_tol=1e-9)
     assert out[("task_duration_heuristic", "mae")][1] == len(m)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_label_encode_matches_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(models.label_encode(spark, base), duck(base), severity.LABEL_ENCODE_SQL)

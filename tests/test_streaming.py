@@ -92,3 +92,18 @@ def test_restart_resumes_without_double_counting(spark, odd_dir):
 def test_topic_decode_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(streams.topic_decode(spark, base), duck(base), TOPIC_DECODE_SQL)
+
+
+SQL_CASES = [
+    ("stream_topic_counts", metrics.STREAM_TOPIC_COUNTS_SQL),
+    ("stream_task_status_sliding", metrics.STREAM_TASK_STATUS_SLIDING_SQL),
+    ("stream_bug_severity_tumbling", metrics.STREAM_BUG_SEVERITY_TUMBLING_SQL),
+    ("stream_task_hourly", metrics.STREAM_TASK_HOURLY_SQL),
+    ("stream_bug_hourly", metrics.STREAM_BUG_HOURLY_SQL),
+    ("metric_lines", metrics.METRIC_LINES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_stream_matches_sql(spark, sf_small, name, sql):
+    assert_same(getattr(streams, name)(spark, sf_small), duck(sf_small), sql)
