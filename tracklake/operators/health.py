@@ -32,13 +32,24 @@ from tracklake.functions.expr import (
 )
 
 
-def task_counts(tasks: DataFrame) -> DataFrame:
-    """Per project: all tasks, done tasks and 'overdue' tasks (not done, started)."""
+def task_counts(tasks: DataFrame, overdue: str = "started", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per project: all tasks, done tasks and overdue tasks.
+
+    ``overdue="started"`` (the default) counts tasks that are not done and
+    have a start date; ``overdue="deadline"`` counts tasks that are not done
+    and whose deadline lies before the date of ``as_of``.
+    """
     status = word("status")
+    if overdue == "started":
+        late = F.col("start_date").isNotNull()
+    elif overdue == "deadline":
+        late = F.col("deadline") < F.to_date(ts_literal(as_of))
+    else:
+        raise ValueError("overdue is 'started' or 'deadline'")
     return tasks.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("task_total"),
         count_where(status == "done").alias("task_done"),
-        count_where((status != "done") & F.col("start_date").isNotNull()).alias("overdue_tasks"),
+        count_where((status != "done") & late).alias("overdue_tasks"),
     )
 
 
@@ -69,12 +80,12 @@ def project_rollup(projects: DataFrame, tasks: DataFrame, bugs: DataFrame) -> Da
 
 
 def project_health(
-    projects: DataFrame, tasks: DataFrame, bugs: DataFrame, as_of: str = DEFAULT_AS_OF
+    projects: DataFrame, tasks: DataFrame, bugs: DataFrame, as_of: str = DEFAULT_AS_OF, overdue: str = "started"
 ) -> DataFrame:
     """Weighted health score and risk band per project (counts null when absent)."""
     joined = (
         projects.select(F.col("id").alias("project_id"), F.col("name").alias("project_name"))
-        .join(task_counts(tasks), "project_id", "left")
+        .join(task_counts(tasks, overdue, as_of), "project_id", "left")
         .join(bug_counts(bugs), "project_id", "left")
     )
     c = safe_ratio("task_done", "task_total")
@@ -323,3 +334,25 @@ SELECT m.id AS user_id, m.realname, t.tasks_total, t.tasks_done, b.bugs_fixed, b
   TIMESTAMPTZ '2024-12-31 00:00:00+00' AS updated_at
 FROM members m LEFT JOIN t ON t.user_id = m.id LEFT JOIN b ON b.user_id = m.id
 """
+
+
+def member_efficiency_ranking(members: DataFrame, tasks: DataFrame, bugs: DataFrame, k: int = 10) -> DataFrame:
+    """Members with tasks ranked by efficiency score descending, ties by id (top ``k``)."""
+    from pyspark.sql.window import Window
+
+    perf = member_performance(members, tasks, bugs).where(F.col("tasks_total") > 0)
+    order = [F.col("efficiency_score").desc(), F.col("user_id").asc()]
+    top = perf.orderBy(*order).limit(k)
+    # The window numbers the k rows the top-k kept.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "user_id", "realname", "efficiency_score", "tasks_total", "tasks_done", "bugs_fixed", "bugs_assigned",
+    )
+
+
+MEMBER_EFFICIENCY_RANKING_SQL = """
+WITH p AS (""" + MEMBER_PERFORMANCE_SQL + """)
+SELECT (row_number() OVER (ORDER BY efficiency_score DESC, user_id))::INTEGER AS rank, user_id, realname,
+  efficiency_score, tasks_total, tasks_done, bugs_fixed, bugs_assigned
+FROM p WHERE tasks_total > 0 ORDER BY efficiency_score DESC, user_id LIMIT 10
+"""

@@ -14,7 +14,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.expr import STATUS_DISPLAY, SEVERITY_DISPLAY, display_label, word
+from tracklake.functions.expr import (
+    PRIORITY_VALUES,
+    SEVERITY_DISPLAY,
+    STATUS_DISPLAY,
+    display_label,
+    lookup,
+    severity_rank,
+    word,
+)
 from tracklake.operators.enrich import attach_name
 
 # Columns searched by each entity's free-text search.
@@ -101,13 +109,18 @@ def _named(page: DataFrame, projects: DataFrame, members: DataFrame) -> DataFram
 
 def list_tasks(
     tasks: DataFrame, projects: DataFrame, members: DataFrame, project_id=None, status=None,
-    assigned_to=None, page: int = 1, page_size: int = 50,
+    assigned_to=None, page: int = 1, page_size: int = 50, order: str = "text",
 ) -> DataFrame:
-    """Tasks by priority text descending, then id descending, with names."""
+    """Tasks by priority descending, then id descending, with names.
+
+    ``order="text"`` sorts the stored priority as text (so medium, low,
+    high); ``order="rank"`` sorts by urgency (urgent, high, medium, low).
+    """
     kept = tasks.where(
         filter_predicate(tasks, {"project_id": project_id, "status": status, "assigned_to": assigned_to})
     ).select("id", "name", "status", "priority", "project_id", "assigned_to")
-    cut = paginate(kept, [F.col("priority").desc_nulls_last(), F.col("id").desc()], page, page_size, 200)
+    key = F.col("priority") if order == "text" else priority_value_or_null(F.col("priority"))
+    cut = paginate(kept, [key.desc_nulls_last(), F.col("id").desc()], page, page_size, 200)
     return _named(cut, projects, members).select(
         "id", "name", "status", "priority", "project_id", "assigned_to", "assignee_name", "project_name", "total"
     )
@@ -116,8 +129,13 @@ def list_tasks(
 def list_bugs(
     bugs: DataFrame, projects: DataFrame, members: DataFrame, search=None, status=None, severity=None,
     product_id=None, project_id=None, assigned_to=None, page: int = 1, page_size: int = 20,
+    order: str = "text",
 ) -> DataFrame:
-    """Bugs by severity text descending, then id descending, with names."""
+    """Bugs by severity descending, then id descending, with names.
+
+    ``order="text"`` sorts the stored severity as text; ``order="rank"``
+    puts the most severe first (fatal, serious, normal, minor, suggestion).
+    """
     filters = {
         "status": status, "severity": severity, "product_id": product_id,
         "project_id": project_id, "assigned_to": assigned_to,
@@ -125,12 +143,18 @@ def list_bugs(
     kept = bugs.where(filter_predicate(bugs, filters) & search_predicate(("title",), search)).select(
         "id", "title", "severity", "status", "project_id", "assigned_to"
     )
-    cut = paginate(kept, [F.col("severity").desc_nulls_last(), F.col("id").desc()], page, page_size, 500)
+    key = F.col("severity").desc_nulls_last() if order == "text" else severity_rank("severity", None).asc_nulls_last()
+    cut = paginate(kept, [key, F.col("id").desc()], page, page_size, 500)
     return _named(cut, projects, members).select(
         "id", "title", "severity", "status", "project_id", "assigned_to", "assignee_name", "project_name", "total"
     )
 
 
+def priority_value_or_null(c: Column) -> Column:
+    """Urgency of a task priority (urgent highest); unknown values are null."""
+    return lookup(word(c), PRIORITY_VALUES)
+
+
 def list_products(products: DataFrame, search=None, status=None, page: int = 1, page_size: int = 20) -> DataFrame:
     kept = products.where(
         filter_predicate(products, {"status": status}) & search_predicate(("name", "code"), search)

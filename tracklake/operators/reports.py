@@ -80,9 +80,19 @@ def week_start(ts) -> F.Column:
 
 def weekly_trends(tasks: DataFrame, bugs: DataFrame) -> DataFrame:
     """Per Sunday-start creation week and project: tasks created/done, bugs found/resolved."""
+    return _period_trends(tasks, bugs, week_start, "week_start")
+
+
+def monthly_trends(tasks: DataFrame, bugs: DataFrame) -> DataFrame:
+    """Per calendar month of creation and project: tasks created/done, bugs found/resolved."""
+    return _period_trends(tasks, bugs, lambda ts: F.trunc(F.to_date(ts), "month"), "month_start")
+
+
+def _period_trends(tasks: DataFrame, bugs: DataFrame, period, name: str) -> DataFrame:
+    """Counts per (period start, project); the period key is named ``name`` on output."""
     t = (
         tasks.where(F.col("created_at").isNotNull())
-        .groupBy(week_start(F.col("created_at")).alias("week_start"), "project_id")
+        .groupBy(period(F.col("created_at")).alias("week_start"), "project_id")
         .agg(
             F.count(F.lit(1)).alias("tasks_created"),
             count_where(is_word("status", "done")).alias("tasks_done"),
@@ -91,7 +101,7 @@ def weekly_trends(tasks: DataFrame, bugs: DataFrame) -> DataFrame:
     b = (
         bugs.where(F.col("created_at").isNotNull())
         .groupBy(
-            week_start(F.col("created_at")).alias("week_start"),
+            period(F.col("created_at")).alias("week_start"),
             F.coalesce(F.col("project_id"), F.lit(0)).cast("bigint").alias("project_id"),
         )
         .agg(
@@ -102,7 +112,9 @@ def weekly_trends(tasks: DataFrame, bugs: DataFrame) -> DataFrame:
     out = t.join(b, ["week_start", "project_id"], "full_outer")
     for c in ("tasks_created", "tasks_done", "bugs_found", "bugs_resolved"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    return out.select("week_start", "project_id", "tasks_created", "tasks_done", "bugs_found", "bugs_resolved")
+    return out.select(
+        F.col("week_start").alias(name), "project_id", "tasks_created", "tasks_done", "bugs_found", "bugs_resolved"
+    )
 
 
 def daily_throughput(
@@ -493,3 +505,19 @@ SELECT CAST(p_partkey AS VARCHAR) AS key, p_name AS name, p_type AS category, (p
   (80 + p_partkey % 20)::DOUBLE AS quality_score, p_size::BIGINT AS data_volume
 FROM part
 """
+
+MONTHLY_TRENDS_SQL = """
+WITH t AS (
+  SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month_start, project_id,
+    count(*) AS tasks_created, count(*) FILTER (WHERE lower(trim(status)) = 'done') AS tasks_done
+  FROM tasks WHERE created_at IS NOT NULL GROUP BY 1, 2),
+b AS (
+  SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month_start,
+    coalesce(project_id, 0) AS project_id,
+    count(*) AS bugs_found, count(*) FILTER (WHERE lower(trim(status)) = 'resolved') AS bugs_resolved
+  FROM bugs WHERE created_at IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(t.month_start, b.month_start) AS month_start, coalesce(t.project_id, b.project_id) AS project_id,
+  coalesce(tasks_created, 0)::BIGINT AS tasks_created, coalesce(tasks_done, 0)::BIGINT AS tasks_done,
+  coalesce(bugs_found, 0)::BIGINT AS bugs_found, coalesce(bugs_resolved, 0)::BIGINT AS bugs_resolved
+FROM t FULL OUTER JOIN b ON t.month_start = b.month_start AND t.project_id = b.project_id
+"""

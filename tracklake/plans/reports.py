@@ -92,6 +92,14 @@ def weekly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.weekly_trends(*_t(spark, base_dir, "tasks", "bugs"))
 
 
+def monthly_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.monthly_trends(*_t(spark, base_dir, "tasks", "bugs"))
+
+
+def member_efficiency_ranking(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return health.member_efficiency_ranking(*_t(spark, base_dir, "members", "tasks", "bugs"), k=k)
+
+
 def daily_throughput(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return rep.daily_throughput(spark, *_t(spark, base_dir, "tasks", "bugs"), as_of=as_of)
 
