@@ -112,3 +112,17 @@ def test_dashboard_stats_sections(spark, sf_small):
         "totals", "open_bug_severity", "tasks_by_user", "project_progress",
         "daily_throughput", "user_open_work", "recent_activity",
     }
+
+
+def test_batch_refresh_on_empty_tables_leaves_declared_tables(spark):
+    from tracklake import schemas
+
+    base = _fresh("empty-tables")
+    for name in ("tasks", "bugs", "projects", "members"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(os.path.join(base, f"{name}.parquet"))
+    root = _fresh("empty-refresh")
+    out = {r.mart: r.rows for r in jobs.batch_refresh(spark, base, root=root).collect()}
+    assert out == {m: 0 for m in ("project_health", "member_performance", "bug_severity_stats", "weekly_trends", "training_union")}
+    store = ResultStore(spark, root)
+    assert store.read("project_health").columns[:2] == ["project_id", "project_name"]
+    assert "target_label" in store.read("training_union").columns

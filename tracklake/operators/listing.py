@@ -277,9 +277,11 @@ def log_levels(logs: DataFrame, last_n: int | None = None, salt_buckets: int = 1
         distinct_lines = logs.select("source", "line_no").distinct()
         salted = distinct_lines.withColumn("salt", F.pmod(F.xxhash64("line_no"), F.lit(salt_buckets)))
         w1 = Window.partitionBy("source", "salt").orderBy(F.col("line_no").desc())
-        candidates = salted.where(F.row_number().over(w1) <= last_n).select("source", "line_no")
+        candidates = (
+            salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= last_n).select("source", "line_no")
+        )
         w2 = Window.partitionBy("source").orderBy(F.col("line_no").desc())
-        keep = candidates.where(F.row_number().over(w2) <= last_n)
+        keep = candidates.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= last_n).drop("_r")
         logs = logs.join(keep, ["source", "line_no"], "left_semi")
     low = F.lower(F.col("line"))
     level = (

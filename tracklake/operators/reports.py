@@ -148,8 +148,9 @@ def daily_throughput(
     )
 
 
-def _scalar(df: DataFrame, agg: F.Column) -> F.Column:
-    return df.select(agg).scalar()
+def _table_figures(df: DataFrame, **figures: F.Column) -> F.Column:
+    """One scalar subquery computing several figures of one table in a single scan."""
+    return df.select(F.struct(*[c.alias(n) for n, c in figures.items()])).scalar()
 
 
 def dashboard_kpis(
@@ -160,33 +161,45 @@ def dashboard_kpis(
     stories: DataFrame,
     members: DataFrame,
 ) -> DataFrame:
-    """One row of dashboard totals and working-state counts."""
+    """One row of dashboard totals and working-state counts (one scan per table)."""
     one = F.lit(1)
-    return spark.range(1).select(
-        _scalar(projects, F.count(one)).alias("total_projects"),
-        _scalar(tasks, F.count(one)).alias("total_tasks"),
-        _scalar(bugs, F.count(one)).alias("total_bugs"),
-        _scalar(stories, F.count(one)).alias("total_stories"),
-        _scalar(members, F.count(one)).alias("total_members"),
-        _scalar(tasks, count_where(is_word("status", "doing"))).alias("tasks_doing"),
-        _scalar(tasks, count_where(is_word("status", "done"))).alias("tasks_done"),
-        _scalar(bugs, count_where(is_word("status", "active"))).alias("bugs_active"),
-        _scalar(bugs, count_where(is_word("status", "resolved"))).alias("bugs_resolved"),
-        _scalar(stories, count_where(is_word("status", "active", "developing", "testing"))).alias(
-            "stories_in_progress"
-        ),
+    p = _table_figures(projects, n=F.count(one))
+    t = _table_figures(
+        tasks, n=F.count(one), doing=count_where(is_word("status", "doing")), done=count_where(is_word("status", "done"))
+    )
+    b = _table_figures(
+        bugs, n=F.count(one), active=count_where(is_word("status", "active")),
+        resolved=count_where(is_word("status", "resolved")),
+    )
+    s = _table_figures(stories, n=F.count(one), working=count_where(is_word("status", "active", "developing", "testing")))
+    m = _table_figures(members, n=F.count(one))
+    row = spark.range(1).select(p.alias("p"), t.alias("t"), b.alias("b"), s.alias("s"), m.alias("m"))
+    return row.select(
+        F.col("p.n").alias("total_projects"),
+        F.col("t.n").alias("total_tasks"),
+        F.col("b.n").alias("total_bugs"),
+        F.col("s.n").alias("total_stories"),
+        F.col("m.n").alias("total_members"),
+        F.col("t.doing").alias("tasks_doing"),
+        F.col("t.done").alias("tasks_done"),
+        F.col("b.active").alias("bugs_active"),
+        F.col("b.resolved").alias("bugs_resolved"),
+        F.col("s.working").alias("stories_in_progress"),
     )
 
 
 def completion_summary(spark: SparkSession, projects: DataFrame, tasks: DataFrame, bugs: DataFrame) -> DataFrame:
     """One row: projects, tasks, bugs, done tasks, active bugs and completion percent."""
     one = F.lit(1)
-    row = spark.range(1).select(
-        _scalar(projects, F.count(one)).alias("projects"),
-        _scalar(tasks, F.count(one)).alias("tasks"),
-        _scalar(bugs, F.count(one)).alias("bugs"),
-        _scalar(tasks, count_where(is_word("status", "done"))).alias("done_tasks"),
-        _scalar(bugs, count_where(is_word("status", "active"))).alias("active_bugs"),
+    p = _table_figures(projects, n=F.count(one))
+    t = _table_figures(tasks, n=F.count(one), done=count_where(is_word("status", "done")))
+    b = _table_figures(bugs, n=F.count(one), active=count_where(is_word("status", "active")))
+    row = spark.range(1).select(p.alias("p"), t.alias("t"), b.alias("b")).select(
+        F.col("p.n").alias("projects"),
+        F.col("t.n").alias("tasks"),
+        F.col("b.n").alias("bugs"),
+        F.col("t.done").alias("done_tasks"),
+        F.col("b.active").alias("active_bugs"),
     )
     pct = F.when(F.col("tasks") > 0, round_half_up(F.col("done_tasks") / F.col("tasks") * 100.0, 1)).otherwise(0.0)
     return row.withColumn("completion_pct", pct.cast("double"))

@@ -53,49 +53,47 @@ VOCABULARY = {
 }
 
 
-def _rows(table: str, df: DataFrame, reason: F.Column) -> DataFrame:
-    return df.select(F.lit(table).alias("table"), "id", reason.alias("reason"))
-
-
-def missing_rows(table: str, df: DataFrame) -> DataFrame | None:
-    out = None
-    for c in REQUIRED.get(table, ()):
-        part = _rows(table, df.where(F.col(c).isNull()), F.lit(f"missing:{c}"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def duplicate_rows(table: str, df: DataFrame) -> DataFrame | None:
-    c = UNIQUE.get(table)
-    if c is None:
-        return None
-    keyed = df.where(F.col(c).isNotNull()).select("id", F.lower(F.col(c)).alias("_k"))
-    firsts = keyed.groupBy("_k").agg(F.min("id").alias("_first"))
-    dup = keyed.join(firsts, "_k").where(F.col("id") > F.col("_first"))
-    return _rows(table, dup, F.lit(f"duplicate:{c}"))
-
-
-def orphan_rows(table: str, df: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame | None:
-    out = None
-    for c, target in REFERENCES.get(table, {}).items():
-        refs = df.where(F.col(c).isNotNull() & (F.col(c) != 0)).select(F.col(c).alias("_ref")).distinct()
-        dangling = refs.join(tables[target].select(F.col("id").alias("_ref")), "_ref", "left_anti")
-        hits = df.join(dangling, df[c] == dangling["_ref"], "left_semi")
-        part = _rows(table, hits, F.lit(f"orphan:{c}"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def _dangling(df: DataFrame, column: str, target: DataFrame) -> DataFrame:
+    """Distinct non-null, non-zero values of ``column`` that match no target id."""
+    refs = df.where(F.col(column).isNotNull() & (F.col(column) != 0)).select(F.col(column).alias("_ref")).distinct()
+    return refs.join(target.select(F.col("id").alias("_ref")), "_ref", "left_anti")
+
+
+def table_rejects(table: str, df: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table, id, reason) for every broken rule of one table, in one pass over its rows.
+
+    Null checks are expressions on the row.  The duplicate check joins each
+    row to the smallest id holding its lower-cased value (one row per
+    value).  Each orphan check joins the row to the set of dangling values
+    of that column, found beforehand from the column's distinct values.
+    """
+    reasons = [F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in REQUIRED.get(table, ())]
+    rows = df
+    unique = UNIQUE.get(table)
+    if unique is not None:
+        firsts = (
+            df.where(F.col(unique).isNotNull())
+            .groupBy(F.lower(F.col(unique)).alias("_dup_key"))
+            .agg(F.min("id").alias("_dup_first"))
+        )
+        rows = rows.join(firsts, F.lower(rows[unique]) == firsts["_dup_key"], "left")
+        reasons.append(F.when(F.col("id") > F.col("_dup_first"), F.lit(f"duplicate:{unique}")))
+    for i, (c, target) in enumerate(REFERENCES.get(table, {}).items()):
+        flag = f"_orphan_{i}"
+        dangling = _dangling(df, c, tables[target]).select(F.col("_ref").alias(f"_ref_{i}"), F.lit(True).alias(flag))
+        rows = rows.join(dangling, rows[c] == dangling[f"_ref_{i}"], "left")
+        reasons.append(F.when(F.col(flag), F.lit(f"orphan:{c}")))
+    return rows.select(
+        F.lit(table).alias("table"), "id", F.explode(F.array_compact(F.array(*reasons))).alias("reason")
+    )
 
 
 def reject_invalid_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table, id, reason) for every broken rule of every entity table."""
-    parts = []
+    out = None
     for table, df in tables.items():
-        for part in (missing_rows(table, df), duplicate_rows(table, df), orphan_rows(table, df, tables)):
-            if part is not None:
-                parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = table_rejects(table, df, tables)
+        out = part if out is None else out.unionByName(part)
     return out.distinct()
 
 

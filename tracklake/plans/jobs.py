@@ -49,8 +49,7 @@ def batch_refresh(
         "weekly_trends": (reports.weekly_trends(t["tasks"], t["bugs"]), "overwrite"),
         "training_union": (changes.training_union(t["tasks"], t["bugs"]), "append"),
     }
-    for name, (df, _) in results.items():
-        store.ensure(name, df.schema)
+    # Each write creates its table with the declared columns, even from empty input.
     written = [(name, mode, store.write(name, df, mode)) for name, (df, mode) in results.items()]
     return _summary(spark, written, "mart string, mode string, rows bigint")
 
@@ -64,10 +63,7 @@ def simple_health_refresh(spark: SparkSession, base_dir: str, root: str | None =
         "severity_distribution": reports.severity_distribution(t["bugs"]),
         "task_status_distribution": reports.task_status_distribution(t["tasks"]),
     }
-    written = []
-    for name, df in results.items():
-        store.ensure(name, df.schema)
-        written.append((name, store.replace(name, df)))
+    written = [(name, store.replace(name, df)) for name, df in results.items()]
     return _summary(spark, written, "mart string, rows bigint")
 
 
@@ -152,22 +148,21 @@ def entity_ingest_validation(spark: SparkSession, base_dir: str, root: str | Non
     store = ResultStore(spark, root or run_dir(spark, "entity_ingest_validation"))
     store.replace("quarantine", validation.reject_invalid_rows(tables))
     quarantine = store.read("quarantine")
+    kept = []
     for name, df in tables.items():
         rejected_ids = quarantine.where(F.col("table") == name).select("id").distinct()
         clean = validation.normalize_vocabulary(name, df.join(rejected_ids, "id", "left_anti"))
-        store.replace(name, clean)
-    out = None
+        kept.append((name, store.replace(name, clean)))
+    read = None
     for name, df in tables.items():
-        read = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = store.read(name).agg(F.count(F.lit(1)).alias("rows_kept"))
-        rejected = quarantine.where(F.col("table") == name).agg(F.count_distinct("id").alias("rows_rejected"))
-        part = (
-            read.select(F.lit(name).alias("table"), "rows_read")
-            .withColumn("rows_kept", kept.scalar())
-            .withColumn("rows_rejected", rejected.scalar())
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        part = df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(name).alias("table"), "rows_read")
+        read = part if read is None else read.unionByName(part)
+    rejected = quarantine.groupBy("table").agg(F.count_distinct("id").alias("rows_rejected"))
+    kept_df = _summary(spark, kept, "table string, rows_kept bigint")
+    out = read.join(kept_df, "table").join(rejected, "table", "left")
+    return out.select(
+        "table", "rows_read", "rows_kept", F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")
+    )
 
 
 def dashboard_stats(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -36,11 +36,17 @@ def new_version() -> str:
 
 
 class ResultStore:
-    """Versioned result tables under one root folder."""
+    """Versioned result tables under one root folder.
+
+    A store object reads the commit log once and then keeps its own commits
+    in memory, so a job that writes and reads many tables does not re-read
+    the log each time.  One job run writes through one store object.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[tuple] | None = None
 
     def _path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
@@ -53,24 +59,33 @@ class ResultStore:
                 return None
             raise
 
+    def _entries(self) -> list[tuple]:
+        """(name, version, mode, batch_id) of every commit, read once per store object."""
+        if self._log is None:
+            commits = self._commits()
+            self._log = (
+                []
+                if commits is None
+                else [tuple(r) for r in commits.select("name", "version", "mode", "batch_id").collect()]
+            )
+        return self._log
+
     def _commit(self, name: str, version: str, mode: str, rows: int, batch_id: int | None = None) -> None:
         record = self.spark.createDataFrame(
             [(name, version, mode, rows, batch_id)],
             "name string, version string, mode string, rows bigint, batch_id bigint",
         ).withColumn("committed_at", F.current_timestamp()).select(*COMMIT_SCHEMA.fieldNames())
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._entries().append((name, version, mode, batch_id))
 
     def versions(self, name: str) -> list[tuple[str, str]]:
         """Committed (version, mode) pairs of a table since its last replace, oldest first."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        rows = commits.where(F.col("name") == name).select("version", "mode").orderBy("version").collect()
+        rows = sorted((v, m) for n, v, m, _ in self._entries() if n == name)
         out: list[tuple[str, str]] = []
-        for r in rows:
-            if r.mode == "overwrite":
+        for version, mode in rows:
+            if mode == "overwrite":
                 out = []
-            out.append((r.version, r.mode))
+            out.append((version, mode))
         return out
 
     def exists(self, name: str) -> bool:
@@ -78,10 +93,8 @@ class ResultStore:
 
     def last_batch(self, name: str) -> int | None:
         """Largest stream batch id committed to ``name`` (None when none)."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.where(F.col("name") == name).agg(F.max("batch_id")).first()[0]
+        ids = [b for n, _, _, b in self._entries() if n == name and b is not None]
+        return max(ids) if ids else None
 
     def write_version(self, name: str, df: DataFrame, mode: str, batch_id: int | None = None) -> tuple[str, int]:
         """Write ``df`` as a new version and commit it; returns (folder, rows written)."""
