@@ -131,7 +131,9 @@ def change_apply(spark: SparkSession, base_dir: str, root: str | None = None) ->
     """Apply the change log: write new task and bug snapshots and the rejects, report counts."""
     t = _tables(spark, base_dir, "change_log", "tasks", "bugs")
     store = ResultStore(spark, root or run_dir(spark, "change_apply"))
-    produced = changes.apply_change_log(t["change_log"], t["tasks"], t["bugs"])
+    # Six outputs read the de-duplicated log; materialise it once in the shared folder.
+    log = changes.normalize_changes(t["change_log"]).checkpoint(eager=True)
+    produced = changes.apply_change_log(log, t["tasks"], t["bugs"], normalized=True)
     for name, df in produced.items():
         store.replace(name, df)
     written = {name: store.read(name) for name in produced}

@@ -23,8 +23,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
-    # COUNT/MIN/MAX over Parquet answered from file footers where possible.
-    "spark.sql.parquet.aggregatePushdown": "true",
+    # Long-lived drivers (streams, schedulers) keep a short history of finished work.
+    "spark.sql.ui.retainedExecutions": "100",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Stream state (every window of a stream with no watermark) lives in RocksDB on
     # local disk, with only changelogs uploaded at each checkpoint.
