@@ -177,3 +177,20 @@ def test_log_levels_and_last_n(spark):
     assert out[("a", 3)].text is None and len(out[("a", 5)].text) == 300
     last = listing.log_levels(logs, last_n=2).collect()
     assert sorted((r.source, r.line_no) for r in last) == [("a", 4), ("a", 5), ("a", 5), ("b", 1)]
+
+
+def test_overdue_by_deadline(spark):
+    projects = _rows(spark, schemas.PROJECTS, [{"id": 1, "name": "p", "code": "P1"}])
+    tasks = _rows(spark, schemas.TASKS, [
+        {"id": 1, "name": "t", "project_id": 1, "status": "doing", "deadline": dt.date(2024, 1, 5),
+         "start_date": dt.date(2024, 1, 1)},
+        {"id": 2, "name": "t", "project_id": 1, "status": "doing", "deadline": dt.date(2024, 2, 5)},
+        {"id": 3, "name": "t", "project_id": 1, "status": "done", "deadline": dt.date(2024, 1, 5)},
+        {"id": 4, "name": "t", "project_id": 1, "status": None, "deadline": dt.date(2024, 1, 5)},
+    ])
+    bugs = _rows(spark, schemas.BUGS, [])
+    by_start = health.project_health(projects, tasks, bugs, as_of="2024-01-31 00:00:00").first()
+    by_deadline = health.project_health(projects, tasks, bugs, as_of="2024-01-31 00:00:00", overdue="deadline").first()
+    assert by_start.overdue_tasks == 1 and by_deadline.overdue_tasks == 1
+    later = health.project_health(projects, tasks, bugs, as_of="2024-03-01 00:00:00", overdue="deadline").first()
+    assert later.overdue_tasks == 2
