@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tracklake.llm.line_dedup import dedup_lines
 from tracklake.llm.quality_rules import quality_rules
 from tracklake.llm.tables import corpus_table
+from tracklake.llm.toxicity import train_toxicity
 
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, counting-rule failures and the likelihood-ratio verdict of every document."""
     return quality_rules(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"))
+
+
+def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return dedup_lines(corpus_table(spark, base_dir, "documents"))
+
+
+def _fold(parts: int) -> Column:
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(parts))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document; labels of one fold of three are held out."""
+    docs, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
+    scores = train_toxicity(docs, labels.where(_fold(3) != 1)).score(docs)
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
