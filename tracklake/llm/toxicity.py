@@ -141,7 +141,7 @@ def context_features(text: str, hits: _Hits, window: int = 8) -> list[float]:
 
 def _learn_terms(examples: DataFrame, min_texts: int, min_evidence: float, max_terms: int) -> dict[str, float]:
     """Terms whose share among toxic texts is far above that among others (a G-test), with their log odds."""
-    totals = examples.agg(F.count_if("toxic = 1").alias("t"), F.count_if("toxic = 0").alias("c")).first()
+    totals = examples.agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")).first()
     if not totals["t"] or not totals["c"]:
         return {}
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
@@ -149,7 +149,7 @@ def _learn_terms(examples: DataFrame, min_texts: int, min_evidence: float, max_t
     stems = F.array(*[F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS])
     counts = (
         terms.withColumn("term", F.explode(F.array_distinct(F.concat(F.array("word"), F.array_compact(stems)))))
-        .groupBy("term").agg(F.count_if("toxic = 1").alias("t"), F.count_if("toxic = 0").alias("c"))
+        .groupBy("term").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
     )
     t, c, T, C = F.col("t") + 0.5, F.col("c") + 0.5, totals["t"] + 1.0, totals["c"] + 1.0
     share = (t + c) / (T + C)
@@ -157,7 +157,20 @@ def _learn_terms(examples: DataFrame, min_texts: int, min_evidence: float, max_t
     odds = F.log(t / (T - F.least(t, F.lit(T - 0.5)))) - F.log(c / (C - F.least(c, F.lit(C - 0.5))))
     strong = counts.where(F.col("t") >= min_texts).withColumn("g", evidence).withColumn("w", odds)
     strong = strong.where((F.col("g") >= min_evidence) & (F.col("w") >= 3))
-    return {r["term"]: r["w"] for r in strong.orderBy(F.desc("g"), "term").limit(max_terms).select("term", "w").collect()}
+    rows = strong.orderBy(F.desc("g"), "term").limit(max_terms).select("term", "w", "t").collect()
+    return _without_needless_stems({r["term"]: (r["w"], r["t"]) for r in rows})
+
+
+def _without_needless_stems(terms: dict[str, tuple[float, int]]) -> dict[str, float]:
+    """Drop stems that owe most of their texts to one longer term: they would only catch harmless words."""
+    owed = {}
+    for term, (_, texts) in terms.items():
+        for n in range(3, len(term.rstrip("*"))):
+            stem = term[:n] + "*"
+            owed[stem] = max(owed.get(stem, 0), texts)
+        if not term.endswith("*"):
+            owed[term + "*"] = max(owed.get(term + "*", 0), texts)
+    return {t: weight for t, (weight, texts) in terms.items() if not t.endswith("*") or owed.get(t, 0) < 0.7 * texts}
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 50) -> np.ndarray:
@@ -202,7 +215,7 @@ class ToxicityModel:
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000,
-    min_texts: int = 4, min_evidence: float = 18.0,
+    min_texts: int = 4, min_evidence: float = 30.0,
 ) -> ToxicityModel:
     """Learn the lexicon and the model from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
