@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.line_dedup import dedup_lines
+from tracklake.llm.ngram_join import near_duplicates
+from tracklake.llm.packing import pack_pieces, token_pieces
 from tracklake.llm.quality_rules import quality_rules
 from tracklake.llm.tables import corpus_table
 from tracklake.llm.toxicity import train_toxicity
@@ -30,3 +34,15 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
     scores = train_toxicity(docs, labels.where(_fold(3) != 1)).score(docs)
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its number of distinct 4-word shingles and its group of near copies."""
+    return near_duplicates(corpus_table(spark, base_dir, "documents"), n=4, threshold=0.85).drop("text_key")
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 4096."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(corpus_table(spark, base_dir, "documents"), file)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
