@@ -92,7 +92,7 @@ def quality_rules(
     buckets: int = 1 << 14,
     max_trusted: int = 20_000,
 ) -> DataFrame:
-    """Every row of ``docs`` with its measures, ``ratio``, ``base_failed`` and ``kept``.
+    """Every row of ``docs`` with its measures, ``ratio``, ``base_failed`` and ``kept``; ``row`` is the whole input row.
 
     ``labels`` names the trusted documents (``quality`` = 1); at most
     ``max_trusted`` of them, chosen by a hash of the id, are counted for the
@@ -104,12 +104,12 @@ def quality_rules(
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted_ids = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ratios = ending_ratios(docs, trusted_ids, buckets)
 
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     df = docs.select(
-        "doc_id",
+        "row", "doc_id",
         words_of(F.col("text")).alias("words"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
@@ -121,7 +121,7 @@ def quality_rules(
     sum_of_ratios = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.get("ratios", _ending(w, buckets)))
     score = sum_of_ratios / F.greatest(F.size("words"), F.lit(1))
     df = df.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), total.alias("word_chars"), "n_symbols",
+        "row", "doc_id", F.size("words").cast("long").alias("n_words"), total.alias("word_chars"), "n_symbols",
         "n_dup_lines", "n_repeat_words", score.alias("ratio"),
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.line_dedup import dedup_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.packing import pack_pieces, token_pieces
+from tracklake.llm.passage_quality import train_passage_quality
 from tracklake.llm.quality_rules import quality_rules
 from tracklake.llm.tables import corpus_table
 from tracklake.llm.toxicity import train_toxicity
@@ -17,7 +18,7 @@ from tracklake.llm.toxicity import train_toxicity
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, counting-rule failures and the likelihood-ratio verdict of every document."""
-    return quality_rules(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"))
+    return quality_rules(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")).drop("row")
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,3 +47,10 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(corpus_table(spark, base_dir, "documents"), file)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document; labels of one fold of four are held out."""
+    docs, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
+    scores = train_passage_quality(docs, labels.where(_fold(4) != 2)).score(docs)
+    return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

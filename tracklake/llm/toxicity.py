@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 QUOTES = frozenset("\"“”„«»‹›")
 EDGE = " \t.,;:!?#$%&*|<>()[]{}'‘’_-~/\\" + "".join(QUOTES)
@@ -193,8 +194,8 @@ class ToxicityModel:
     terms: dict[str, float]
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` of every row, each from its whole text."""
+    def score(self, docs: DataFrame, with_row: bool = False) -> DataFrame:
+        """``doc_id`` and ``score`` of every row, each from its whole text; ``with_row`` adds the input row as ``row``."""
         terms, weights = self.terms, self.weights
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +208,10 @@ class ToxicityModel:
                         hits.clear()
                 z = np.array(features, dtype=float).reshape(-1, FEATURES) @ weights[:-1] + weights[-1]
                 score = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(score)], [*batch.schema.names[:-1], "score"])
 
-        docs = docs.select("doc_id", "text")
-        return docs.mapInArrow(scores, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+        docs = docs.select(*([F.struct("*").alias("row")] if with_row else []), "doc_id", "text")
+        return docs.mapInArrow(scores, StructType([*docs.schema.fields[:-1], StructField("score", DoubleType())]))
 
 
 def train_toxicity(
