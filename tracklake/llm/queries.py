@@ -14,6 +14,7 @@ from tracklake.llm.passage_quality import train_passage_quality
 from tracklake.llm.quality_rules import quality_rules
 from tracklake.llm.tables import corpus_table
 from tracklake.llm.toxicity import train_toxicity
+from tracklake.llm.vector_tree import nearest_neighbours
 
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,3 +55,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels")
     scores = train_passage_quality(docs, labels.where(_fold(4) != 2)).score(docs)
     return scores.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = corpus_table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
