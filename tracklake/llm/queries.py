@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.llm.byte_bpe import decode_ids, encode_texts
 from tracklake.llm.line_dedup import dedup_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.packing import pack_pieces, token_pieces
@@ -61,3 +62,14 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     vectors = corpus_table(spark, base_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = decode_ids(encode_texts(corpus_table(spark, base_dir, "documents"), file), file)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
