@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.byte_bpe import decode_ids, encode_texts
+from tracklake.llm.html_wrappers import extract_main_text
 from tracklake.llm.line_dedup import dedup_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.packing import pack_pieces, token_pieces
@@ -16,6 +17,8 @@ from tracklake.llm.quality_rules import quality_rules
 from tracklake.llm.tables import corpus_table
 from tracklake.llm.toxicity import train_toxicity
 from tracklake.llm.vector_tree import nearest_neighbours
+from tracklake.llm.warc import build_index, find_captures, read_records, write_archives
+from tracklake.session import run_dir
 
 
 def document_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +76,16 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizers: str | None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages, then find each by its URL in the index and read it back."""
+    pages, folder = corpus_table(spark, base_dir, "pages"), run_dir(spark, "archives")
+    directory = build_index(write_archives(pages, folder), folder)
+    found = read_records(find_captures(pages, directory, folder), folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_main_text(corpus_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
