@@ -25,6 +25,9 @@ from tracklake.llm import shingles as sh
 from tracklake.llm.components import components
 from tracklake.llm.tables import keep
 
+#: Two longs a row, so at most some tens of megabytes go to every executor; larger tables are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def _cuts(counts: np.ndarray, fragments: int) -> np.ndarray:
     """Sort keys that cut the global order into ranges of about equal weight."""
@@ -99,6 +102,26 @@ def _similar(pairs: DataFrame, parts: DataFrame, sizes: DataFrame, threshold: fl
     return common.join(na, "a").join(nb, "b").where(enough).select("a", "b")
 
 
+def _promising(hits: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that may reach ``threshold``, from one row (``a``, ``b``) per shared prefix n-gram.
+
+    Of two prefixes, the one that ends first in the global order has met all
+    its common n-grams; beyond it, at most the rest of its set can be common.
+    """
+    counted = hits.groupBy("a", "b").agg(F.count(F.lit(1)).alias("k"))
+    for end in "ab":
+        counted = counted.join(sizes.select(F.col("set_id").alias(end), F.struct("last", "n", "first").alias(f"{end}_set")), end)
+    shorter = F.least("a_set", "b_set")
+    need = threshold / (1 + threshold) * (F.col("a_set.n") + F.col("b_set.n")) - 1e-9
+    possible = F.col("k") + shorter["n"] - shorter["first"] >= need
+    return counted.where(possible & (F.least("a_set.n", "b_set.n") >= need)).select("a", "b", (F.col("k") / shorter["first"]).alias("share"))
+
+
+def _closest(pairs: DataFrame, of: str, to: str) -> DataFrame:
+    """For each ``of``, the pair whose prefixes have most in common."""
+    return pairs.groupBy(of).agg(F.max_by(to, F.struct("share", to)).alias(to)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 8) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -119,15 +142,28 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragmen
     shared = tokens.groupBy("gram").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head != last")
     shared = keep(tokens.join(shared.select("gram", "head"), "gram"), "ngram_shared")
 
-    sizes = keep(shared.select("set_id", "n").distinct(), "ngram_sizes")
-    of_set = filled.join(sizes.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    texts = docs.withColumn("text_key", F.xxhash64("text")).join(of_set, "text_key").dropDuplicates(["text_key"])
-    parts = keep(_fragments(texts, n, ranks, cuts), "ngram_fragments")
-
-    fits = lambda x, y: (F.col(x) >= threshold * F.col(y) - 1e-9) & (F.col(y) >= threshold * F.col(x) - 1e-9)
-    head = sizes.select(F.col("set_id").alias("b"), F.col("n").alias("nb"))
-    to_head = shared.where("set_id != head").select(F.col("head").alias("b"), F.col("set_id").alias("a"), "n").distinct()
-    links = keep(_similar(to_head.join(head, "b").where(fits("n", "nb")).select("a", "b"), parts, sizes, threshold), "ngram_links")
+    some = shared.select("set_id").distinct()
+    sizes = keep(
+        distinct.join(some, "set_id", "left_semi")
+        .select("set_id", "n", F.size("prefix").alias("first"), F.element_at("prefix", -1).alias("last")),
+        "ngram_sizes",
+    )
+    keys = filled.groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    keyed_docs = docs.withColumn("text_key", F.xxhash64("text"))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar; n-grams are listed again for the sets in question only."""
+        pairs = keep(pairs.select("a", "b").distinct(), f"{name}_pairs")
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        asked = keep(keys.join(asked, "set_id", "left_semi"), f"{name}_sets")
+        few = asked.count() <= MAX_BROADCAST_ROWS
+        texts = keyed_docs.join(F.broadcast(asked) if few else asked, "text_key").dropDuplicates(["text_key"])
+        parts = keep(_fragments(texts, n, ranks, cuts), f"{name}_fragments")
+        return keep(_similar(pairs, parts, sizes, threshold), f"{name}_links")
+
+    # An n-gram names one representative only, so this may miss links, but the next steps find them.
+    to_head = shared.where("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b"))
+    links = linked(_closest(_promising(to_head, sizes, threshold), "b", "a"), "ngram_first")
 
     # Pairs across components only; within one, more links would change nothing.
     known = components(links, "ngram_first").select(F.col("node").alias("set_id"), "component")
@@ -135,12 +171,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragmen
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = keep(placed.join(mixed.select("gram"), "gram", "left_semi"), "ngram_across")
     a = placed.select("gram", F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = placed.select("gram", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "head")
+    b = placed.select("gram", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
     across = a.join(b, "gram").where(
-        (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (F.col("a") != F.col("head")) & fits("na", "nb")
+        (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
+        & (F.col("na") >= threshold * F.col("nb") - 1e-9) & (F.col("nb") >= threshold * F.col("na") - 1e-9)
     )
-    more = _similar(across.select("a", "b").distinct(), parts, sizes, threshold)
-    whole = components(links.union(more), "ngram_all").select(F.col("node").alias("set_id"), "component")
+    pairs = keep(_promising(across.select("a", "b"), sizes, threshold), "ngram_pairs")
+
+    # The closest partners first: copies of one text mostly join at once, and their other pairs need no look.
+    links = links.union(linked(_closest(pairs, "a", "b").union(_closest(pairs, "b", "a")), "ngram_closest"))
+    known = components(links, "ngram_second")
+    for end in "ab":
+        label = known.select(F.col("node").alias(end), F.col("component").alias(f"c{end}"))
+        pairs = pairs.join(label, end, "left").withColumn(f"c{end}", F.coalesce(f"c{end}", end))
+    links = links.union(linked(pairs.where("ca != cb"), "ngram_rest"))
+    whole = components(links, "ngram_all").select(F.col("node").alias("set_id"), "component")
 
     member = filled.select("doc_id", "set_id").join(whole, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
