@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,21 +41,41 @@ class _WordTokens(dict):
 
     def text_ids(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
+        if len(self) > MAX_CACHED_WORDS:  # the words met first are the common ones
+            for word in list(self)[MAX_CACHED_WORDS // 2:]:
+                del self[word]
         new = [word for word in set(words) if word not in self]
         if new:
-            if len(self) + len(new) > MAX_CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            # One text of all new words is far quicker than a text each; offsets tell whose a token is.
-            ends = np.cumsum([len(word) + 1 for word in new])
-            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            owner = np.searchsorted(ends, np.array([start for start, _ in found.offsets], np.int64), side="right")
-            cuts = np.searchsorted(owner, np.arange(len(new) + 1))
-            for word, begin, end in zip(new, cuts[:-1].tolist(), cuts[1:].tolist()):
-                self[word] = ids[begin:end].tobytes()
+            split = [(word, *self._split(word)) for word in new]
+            self._encode([part for part in {part for _, *parts in split for part in parts} if part not in self])
+            for word, core, mark in split:
+                self[word] = self[core] + self[mark]
         return b"".join(map(self.__getitem__, words))
 
+    @staticmethod
+    def _split(word: str) -> tuple[str, str]:
+        """A plain word and the punctuation after it, which the tokenizer always separates; case is dropped."""
+        core = word.rstrip(".,!?;:")
+        if not core or not core[-1].isalpha():
+            return word, ""
+        return core.lower() if core.isascii() else core, word[len(core):]
+
+    def _encode(self, words: list[str]) -> None:
+        """One text of all words is far quicker than a text each; offsets tell whose a token is."""
+        ends = np.cumsum([len(word) + 1 for word in words])
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        owner = np.searchsorted(ends, np.array([start for start, _ in found.offsets], np.int64), side="right")
+        cuts = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+        for word, begin, end in zip(words, cuts, cuts[1:]):
+            self[word] = ids[begin:end]
+
+
+@cache
+def _word_tokens(path: str) -> _WordTokens:
+    """One cache for all tasks that a Python worker runs."""
+    return _WordTokens(path)
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1) -> DataFrame:
     """Every document's ids and a closing ``end_id``, cut into pieces of at most ``length``.
@@ -65,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = _WordTokens(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokens, end = _word_tokens(tokenizer_file), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             row, piece, ids, size = [], [], [], 0
             for i, text in enumerate(batch.column("text")):
