@@ -6,12 +6,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, rows_of_spark
 from tracklake.plans import streams
+from tracklake.sources.marts import ResultStore
 from tracklake.sources.tables import read_table
-from tracklake.sources.topics import TOPIC_DECODE_SQL
+from tracklake.sources.topics import TOPIC_DECODE_SQL, decode, read_topic_stream
 from tracklake.streaming import jobs, metrics
+from tracklake.streaming.sinks import run_stream
 
 BATCH = {
     "stream_task_status_sliding": lambda rows, recs: metrics.task_status_sliding(rows),
@@ -36,8 +39,6 @@ def test_window_metrics_equal_batch_union(spark, odd_dir):
     got = streams.stream_window_metrics(spark, odd_dir).drop("updated_at")
     sliding = metrics.task_status_sliding(rows)
     tumbling = metrics.bug_severity_tumbling(rows)
-    from pyspark.sql import functions as F
-
     expected = sliding.select(
         F.concat(F.lit("task_status:"), F.coalesce("status", F.lit(""))).alias("metric_key"),
         "window_start", F.col("count").cast("double").alias("metric_value"),
@@ -107,3 +108,80 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_stream_matches_sql(spark, sf_small, name, sql):
     assert_same(getattr(streams, name)(spark, sf_small), duck(sf_small), sql)
+
+
+def _message(spark, offset: int, value: str, topic: str = "pm.tasks", at: str = "2024-01-01 00:00:00"):
+    """One made-up topic record."""
+    return spark.createDataFrame(
+        [(topic, 0, offset, None, value, at)], "topic string, partition int, offset bigint, key string, value string, at string"
+    ).select("topic", "partition", "offset", "key", "value", F.to_timestamp("at").alias("timestamp"))
+
+
+def _forget_last_batch(root: str, name: str) -> None:
+    """Take the last progress record out of a checkpoint, as if the job had stopped just before writing it."""
+    commits = f"{root}/_checkpoints/{name}/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    crc = f"{commits}/.{last}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("name", ["stream_window_metrics", "stream_task_hourly", "hourly_consumer"])
+def test_restart_after_an_unrecorded_batch(spark, odd_dir, tmp_path, name):
+    run = {"stream_window_metrics": jobs.run_window_metrics, "stream_task_hourly": jobs.run_task_hourly,
+           "hourly_consumer": jobs.run_hourly_consumer}[name]
+    table = "stream_task_hourly" if name == "hourly_consumer" else name
+    recs = read_table(spark, odd_dir, "topic_messages")
+    recs.where("offset % 2 = 0").write.parquet(f"{tmp_path}/in/a")
+    run(spark, f"{tmp_path}/in/*", f"{tmp_path}/job")
+    _forget_last_batch(f"{tmp_path}/job", name)
+    run(spark, f"{tmp_path}/in/*", f"{tmp_path}/job")
+    recs.where("offset % 2 != 0").write.parquet(f"{tmp_path}/in/b")
+    run(spark, f"{tmp_path}/in/*", f"{tmp_path}/job")
+    run(spark, f"{tmp_path}/in/*", f"{tmp_path}/once")
+    got, want = (ResultStore(spark, f"{tmp_path}/{r}").read(table).drop("updated_at") for r in ("job", "once"))
+    assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_new_checkpoint_keeps_later_records(spark, tmp_path):
+    _message(spark, 1, '{"id": 1}').write.parquet(f"{tmp_path}/in/a")
+    jobs.run_topic_counts(spark, f"{tmp_path}/in/*", f"{tmp_path}/job")
+    os.rename(f"{tmp_path}/job/_checkpoints", f"{tmp_path}/old_checkpoints")
+    _message(spark, 2, '{"id": 2}').write.parquet(f"{tmp_path}/in/b")
+    assert jobs.run_topic_counts(spark, f"{tmp_path}/in/*", f"{tmp_path}/job").collect()[0]["count"] == 2
+
+
+def test_source_is_the_named_folder_only(spark, tmp_path):
+    _message(spark, 1, '{"id": 1}').write.parquet(f"{tmp_path}/messages.parquet")
+    _message(spark, 2, '{"id": 2}').write.parquet(f"{tmp_path}/messages.parquet.old")
+    assert jobs.run_topic_counts(spark, f"{tmp_path}/messages.parquet", f"{tmp_path}/job").collect()[0]["count"] == 1
+
+
+def test_decode_is_lossless_and_strict(spark):
+    values = ['{"id": 1745678901234567891}', '{"id": "52.0"}', "{'id': 1}", '{"id": 1} junk', "[1]", '{"id": 99999999999999999999}', None]
+    recs = None
+    for i, value in enumerate(values):
+        one = _message(spark, i, value, "pm.projects" if value == "[1]" else "pm.tasks")
+        recs = one if recs is None else recs.unionByName(one)
+    rows, bad = decode(recs)
+    assert {r["offset"]: r["id"] for r in rows.collect()} == {0: 1745678901234567891, 1: 52, 5: None}
+    assert {r["offset"] for r in bad.collect()} == {2, 3, 4, 6}
+
+
+def test_watermark_frees_state(spark, tmp_path):
+    removed = 0
+    for day in range(1, 5):
+        _message(spark, day, '{"id": 1, "status": "done"}', at=f"2024-01-0{day} 00:00:00").write.parquet(f"{tmp_path}/in/{day}")
+        rows = metrics.decoded(read_topic_stream(spark, f"{tmp_path}/in/*"))
+        query = run_stream(metrics.window_metrics(rows, "1 hour"), lambda batch, _: batch.count(), f"{tmp_path}/check", "update")
+        query.awaitTermination()
+        removed += sum(op["numRowsRemoved"] for p in query.recentProgress for op in p["stateOperators"])
+    assert removed >= 10
+
+
+def test_replaced_versions_are_deleted(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path), keep_versions=2)
+    for i in range(5):
+        store.replace("t", spark.range(i))
+    assert len(os.listdir(f"{tmp_path}/t")) == 2 and ResultStore(spark, str(tmp_path)).read("t").count() == 4

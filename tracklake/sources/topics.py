@@ -56,11 +56,12 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records stored as Parquet, read as a stream (one file or a folder).
 
-    The path is matched as a glob (``<path>*``), so it may name a single
-    Parquet file or a folder of them; files dropped into the folder later
-    are picked up by later triggers.
+    Files dropped into the folder later are picked up by later triggers.  A
+    path with wildcards is taken as a pattern; any other matches only itself
+    (one letter in brackets makes it a pattern, which a single file needs).
     """
-    pattern = path if any(ch in path for ch in "*?[") else path.rstrip("/") + "*"
+    path = path.rstrip("/")
+    pattern = path if any(ch in path for ch in "*?[") else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -71,14 +72,17 @@ PAYLOAD = T.MapType(T.StringType(), T.StringType())
 
 
 def payload(value: Column) -> Column:
-    """The JSON value as a map of field text; null when it is not a JSON object."""
-    return F.from_json(value, PAYLOAD, {"mode": "PERMISSIVE"})
+    """The JSON value as a map of field text; null when it is not one JSON object and nothing else."""
+    # As an element of an array, a value followed by other text no longer parses.
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    fields = F.from_json(value, PAYLOAD, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(alone, fields)
 
 
 def as_bigint(text: Column) -> Column:
-    """Integer from numeric text ('52', ' 52 ', '52.0'), null when not numeric."""
-    d = text.try_cast("double")
-    return F.when(d.isNotNull() & (F.floor(d) == d), d.cast("decimal(20,0)").cast("bigint"))
+    """Integer from numeric text ('52', ' 52 ', '52.0'), null when not numeric; all 64 bits are kept."""
+    d = F.trim(text).try_cast("decimal(38,10)")
+    return F.when(F.floor(d) == d, d.try_cast("bigint"))
 
 
 def parse_created_at(text: Column) -> Column:
@@ -87,9 +91,10 @@ def parse_created_at(text: Column) -> Column:
 
 
 def decode(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed task and bug rows, records set aside because the value is not a JSON object)."""
-    wanted = records.where(F.col("topic").isin("pm.tasks", "pm.bugs")).withColumn("_m", payload(F.col("value")))
-    bad = wanted.where(F.col("_m").isNull()).select("topic", "partition", "offset")
+    """(typed task and bug rows, records of any topic set aside because the value is not a JSON object)."""
+    parsed = records.withColumn("_m", payload(F.col("value")))
+    bad = parsed.where(F.col("_m").isNull()).select("topic", "partition", "offset")
+    wanted = parsed.where(F.col("topic").isin("pm.tasks", "pm.bugs"))
     m = F.col("_m")
     rows = wanted.where(m.isNotNull()).select(
         "topic", "partition", "offset", "timestamp",
@@ -113,15 +118,15 @@ WITH r AS (SELECT * FROM topic_messages WHERE topic IN ('pm.tasks', 'pm.bugs')),
 ok AS (SELECT * FROM r WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
 f AS (SELECT *, value::JSON AS j FROM ok)
 SELECT topic, "partition", "offset", "timestamp",
-  CASE WHEN floor(TRY_CAST(j->>'id' AS DOUBLE)) = TRY_CAST(j->>'id' AS DOUBLE)
-       THEN TRY_CAST(j->>'id' AS DOUBLE)::BIGINT END AS id,
+  CASE WHEN floor(TRY_CAST(j->>'id' AS DECIMAL(38,10))) = TRY_CAST(j->>'id' AS DECIMAL(38,10))
+       THEN TRY_CAST(j->>'id' AS DECIMAL(38,10))::BIGINT END AS id,
   CASE WHEN topic = 'pm.bugs' THEN j->>'title' ELSE j->>'name' END AS name,
   j->>'status' AS status, j->>'priority' AS priority, j->>'severity' AS severity,
-  CASE WHEN floor(TRY_CAST(j->>'project_id' AS DOUBLE)) = TRY_CAST(j->>'project_id' AS DOUBLE)
-       THEN TRY_CAST(j->>'project_id' AS DOUBLE)::BIGINT END AS project_id,
+  CASE WHEN floor(TRY_CAST(j->>'project_id' AS DECIMAL(38,10))) = TRY_CAST(j->>'project_id' AS DECIMAL(38,10))
+       THEN TRY_CAST(j->>'project_id' AS DECIMAL(38,10))::BIGINT END AS project_id,
   json_exists(j, '$.project_id') AS has_project_id,
-  CASE WHEN floor(TRY_CAST(j->>'assigned_to' AS DOUBLE)) = TRY_CAST(j->>'assigned_to' AS DOUBLE)
-       THEN TRY_CAST(j->>'assigned_to' AS DOUBLE)::BIGINT END AS assigned_to,
+  CASE WHEN floor(TRY_CAST(j->>'assigned_to' AS DECIMAL(38,10))) = TRY_CAST(j->>'assigned_to' AS DECIMAL(38,10))
+       THEN TRY_CAST(j->>'assigned_to' AS DECIMAL(38,10))::BIGINT END AS assigned_to,
   TRY_CAST(j->>'estimate' AS DOUBLE) AS estimate, TRY_CAST(j->>'consumed' AS DOUBLE) AS consumed,
   timezone('UTC', TRY_STRPTIME(replace(trim(j->>'created_at'), 'T', ' '), '%Y-%m-%d %H:%M:%S')) AS created_at
 FROM f
