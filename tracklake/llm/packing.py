@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.tables import keep
 
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 1_000_000
 
 
 class _WordTokens(dict):
@@ -44,7 +44,7 @@ class _WordTokens(dict):
         if len(self) > MAX_CACHED_WORDS:  # the words met first are the common ones
             for word in list(self)[MAX_CACHED_WORDS // 2:]:
                 del self[word]
-        new = [word for word in set(words) if word not in self]
+        new = {word for word in words if word not in self}
         if new:
             split = [(word, *self._split(word)) for word in new]
             self._encode([part for part in {part for _, *parts in split for part in parts} if part not in self])

@@ -94,6 +94,9 @@ def quality_rules(
 ) -> DataFrame:
     """Every row of ``docs`` with its measures, ``ratio``, ``base_failed`` and ``kept``; ``row`` is the whole input row.
 
+    Filter the result after writing it: Spark moves filters below the steps that
+    build each text's arrays, and would then build them again and again.
+
     ``labels`` names the trusted documents (``quality`` = 1); at most
     ``max_trusted`` of them, chosen by a hash of the id, are counted for the
     trusted multinomial.  Corpus counts cover every document.
