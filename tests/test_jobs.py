@@ -126,3 +126,26 @@ def test_batch_refresh_on_empty_tables_leaves_declared_tables(spark):
     store = ResultStore(spark, root)
     assert store.read("project_health").columns[:2] == ["project_id", "project_name"]
     assert "target_label" in store.read("training_union").columns
+
+
+def test_apply_deletes_writes_snapshots(spark, odd_dir, tmp_path):
+    outcomes = jobs.apply_deletes(spark, odd_dir, root=str(tmp_path))
+    store = ResultStore(spark, str(tmp_path))
+    for entity in ("task", "bug"):
+        gone = outcomes.where(f"entity = '{entity}' and outcome = 'deleted'").select("id")
+        assert gone.count() and not store.read(f"{entity}s").join(gone, "id", "left_semi").count()
+    assert store.read("rejects").where("outcome != 'unknown_id'").count() == 0
+
+
+def test_applying_a_log_again_only_repeats_its_inserts(spark, odd_dir, tmp_path):
+    log = changes.normalize_changes(read_table(spark, odd_dir, "change_log"))
+    before = {e: read_table(spark, odd_dir, e) for e in ("tasks", "bugs")}
+    store = ResultStore(spark, str(tmp_path))
+    for run in ("first", "second"):
+        out = changes.apply_change_log(log, before["tasks"], before["bugs"], normalized=True)
+        for entity in before:
+            store.replace(f"{run}_{entity}", out[entity])
+        before = {entity: store.read(f"{run}_{entity}") for entity in before}
+    for entity in before:
+        first, second = store.read(f"first_{entity}"), store.read(f"second_{entity}")
+        assert first.exceptAll(second).count() == 0 and second.count() > first.count()

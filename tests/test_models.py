@@ -110,3 +110,26 @@ def test_holdout_metrics_equal_formulas(spark, sf_small):
 def test_label_encode_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same(models.label_encode(spark, base), duck(base), severity.LABEL_ENCODE_SQL)
+
+
+def test_holdout_metrics_of_a_constant_target(spark, sf_tiny):
+    from tracklake.ml import holdout
+
+    bugs = read_table(spark, sf_tiny, "bugs")
+    tasks = read_table(spark, sf_tiny, "tasks").withColumn("consumed", F.lit(2.0))
+    found = {r.metric: r.value for r in holdout.holdout_metrics(bugs, tasks, holdout.holdout_assignment(bugs, tasks)).collect()}
+    assert found["r2"] is None and found["mae"] is not None
+
+
+def test_prediction_reuses_the_current_model(spark, sf_small, tmp_path):
+    models.predict_project_risk(spark, sf_small, root=str(tmp_path))
+    runs = ModelRegistry(spark, str(tmp_path)).runs().count()
+    models.predict_project_risk(spark, sf_small, root=str(tmp_path))
+    assert ModelRegistry(spark, str(tmp_path)).runs().count() == runs
+
+
+def test_keywords_are_a_parameter(spark):
+    from tracklake.ml import text
+
+    bugs = spark.createDataFrame([(1, "the app is slow, so slow")], "id long, title string")
+    assert text.bug_text_features(bugs, {"speed": ["slow"]}).first()["speed_hits"] == 1

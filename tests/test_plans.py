@@ -57,3 +57,15 @@ def test_list_page_is_a_top_k(spark, sf_small):
     text = plan_text(views.list_bugs(spark, sf_small))
     assert "TakeOrderedAndProject" in text or "Limit" in text
     assert "Window" not in text
+
+
+def test_search_takes_a_backslash_as_itself(spark):
+    from tracklake.operators.listing import entity_filter_search
+
+    rows = spark.createDataFrame([(1, "C:\\temp", None), (2, "C:/temp", None)], "id long, title string, description string")
+    assert [r.id for r in entity_filter_search(rows, "bugs", None, "c:\\t").collect()] == [1]
+
+
+def test_list_page_reads_tasks_at_most_twice(spark, sf_small):
+    text = plan_text(views.list_tasks(spark, sf_small))
+    assert 1 <= text.count("/tasks.parquet") <= 2

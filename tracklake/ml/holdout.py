@@ -36,7 +36,7 @@ def holdout_metrics(bugs: DataFrame, tasks: DataFrame, assignment: DataFrame) ->
     m = scored.agg(
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.sum(err * err) / (F.var_pop("target") * F.count(F.lit(1)))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.var_pop("target") * F.count(F.lit(1)))).alias("r2"),
         F.count(F.lit(1)).alias("rows"),
     )
     out = acc.select(F.lit("bug_severity_rules").alias("model"), F.lit("accuracy").alias("metric"), "value", "rows")

@@ -52,6 +52,12 @@ class ModelRegistry:
         self.store.append(RUNS, run)
         return version
 
+    def record_metrics(self, rows: list[tuple[str, int, str, float | None]]) -> None:
+        """Append (name, samples, metric, value) of models that were fitted but not saved."""
+        version = new_version()
+        runs = [(name, version, int(samples), True, metric, value) for name, samples, metric, value in rows]
+        self.store.append(RUNS, self.spark.createDataFrame(runs, RUN_DDL).withColumn("run_at", F.current_timestamp()))
+
     def runs(self) -> DataFrame:
         return self.store.read(RUNS)
 

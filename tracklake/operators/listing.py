@@ -53,10 +53,10 @@ def filter_predicate(df: DataFrame, filters: Mapping[str, object] | None) -> Col
 
 
 def search_predicate(columns: Sequence[str], search: str | None) -> Column:
-    """Case-insensitive substring search; ``%`` and ``_`` act as wildcards."""
+    """Case-insensitive substring search; ``%`` and ``_`` act as wildcards, a backslash does not."""
     if not search or not columns:
         return F.lit(True)
-    pattern = f"%{search}%"
+    pattern = "%" + search.replace("\\", "\\\\") + "%"
     pred = F.lit(False)
     for c in columns:
         pred = pred | F.coalesce(F.col(c).ilike(pattern), F.lit(False))
@@ -103,8 +103,8 @@ def list_projects(
 
 
 def _named(page: DataFrame, projects: DataFrame, members: DataFrame) -> DataFrame:
-    page = attach_name(page, members, "assigned_to", "realname", "assignee_name", bounded=True)
-    return attach_name(page, projects, "project_id", "name", "project_name", bounded=True)
+    page = attach_name(page, members, "assigned_to", "realname", "assignee_name")
+    return attach_name(page, projects, "project_id", "name", "project_name")
 
 
 def list_tasks(
@@ -180,7 +180,7 @@ def list_users(
         & search_predicate(("realname", "account"), search)
     ).select("id", "account", "realname", "role", "department_id")
     cut = paginate(kept, [F.col("id").asc()], page, page_size, 100)
-    cut = attach_name(cut, departments, "department_id", "name", "department_name", bounded=True)
+    cut = attach_name(cut, departments, "department_id", "name", "department_name")
     return cut.select("id", "account", "realname", "role", "department_id", "department_name", "total")
 
 

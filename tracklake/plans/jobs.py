@@ -127,12 +127,16 @@ def incremental_export(spark: SparkSession, base_dir: str, root: str | None = No
     return out.select("topic", "id", "key", "value")
 
 
-def change_apply(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the change log: write new task and bug snapshots and the rejects, report counts."""
+def change_apply(spark: SparkSession, base_dir: str, root: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Apply the change log: write new task and bug snapshots and the rejects, report counts.
+
+    With ``as_of``, only changes made until then are applied.
+    """
     t = _tables(spark, base_dir, "change_log", "tasks", "bugs")
     store = ResultStore(spark, root or run_dir(spark, "change_apply"))
     # Six outputs read the de-duplicated log; materialise it once in the shared folder.
-    log = changes.normalize_changes(t["change_log"]).checkpoint(eager=True)
+    log = t["change_log"] if as_of is None else t["change_log"].where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+    log = changes.normalize_changes(log).checkpoint(eager=True)
     produced = changes.apply_change_log(log, t["tasks"], t["bugs"], normalized=True)
     for name, df in produced.items():
         store.replace(name, df)
@@ -140,6 +144,18 @@ def change_apply(spark: SparkSession, base_dir: str, root: str | None = None) ->
     return changes.change_summary(written)
 
 
+def apply_deletes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the task and bug snapshots without the deleted rows; one outcome per deleted or unknown id."""
+    t = _tables(spark, base_dir, "change_log", "tasks", "bugs")
+    store = ResultStore(spark, root or run_dir(spark, "apply_deletes"))
+    store.replace("deletes", changes.apply_deletes(t["change_log"], t["tasks"], t["bugs"]))
+    outcomes = store.read("deletes")
+    store.replace("rejects", outcomes.where(F.col("outcome") == "unknown_id"))
+    for entity in ("task", "bug"):
+        store.replace(f"{entity}s", changes.remove_deleted(t[f"{entity}s"], outcomes, entity))
+    return outcomes
+
+
 def reject_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.reject_invalid_rows(_tables(spark, base_dir, *schemas.ENTITY_TABLES))
 

@@ -1,7 +1,8 @@
 """Model queries: features, rules, training reports and predictions over a folder of tables.
 
 Training queries save their models under a fresh folder beneath the shared
-checkpoint folder; prediction queries train first and then score every row.
+checkpoint folder; prediction queries score with the current model under ``root``
+and train one only where there is none.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def train_bug_severity(spark: SparkSession, base_dir: str, root: str | None = No
 def predict_bug_severity(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     reg = _registry(spark, "predict_bug_severity", root)
     bugs = read_table(spark, base_dir, "bugs")
-    severity.train(bugs, reg)
+    if reg.current_version(severity.MODEL) is None:
+        severity.train(bugs, reg)
     return severity.predict(bugs, reg)
 
 
@@ -50,7 +52,8 @@ def train_task_duration(spark: SparkSession, base_dir: str, root: str | None = N
 def predict_task_duration(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     reg = _registry(spark, "predict_task_duration", root)
     tasks = read_table(spark, base_dir, "tasks")
-    duration.train(tasks, reg)
+    if reg.current_version(duration.MODEL) is None:
+        duration.train(tasks, reg)
     return duration.predict(tasks, reg)
 
 
@@ -66,7 +69,8 @@ def train_project_risk(spark: SparkSession, base_dir: str, root: str | None = No
 def predict_project_risk(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     reg = _registry(spark, "predict_project_risk", root)
     inputs = _risk_inputs(spark, base_dir)
-    risk.train(*inputs, reg)
+    if reg.current_version(risk.MODEL) is None:
+        risk.train(*inputs, reg)
     return risk.predict(*inputs, reg)
 
 
@@ -93,7 +97,8 @@ def sales_model_selection(spark: SparkSession, base_dir: str, root: str | None =
 def sales_predict(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     reg = _registry(spark, "sales_predict", root)
     rows = _sales_rows(spark, base_dir)
-    sales.model_selection(rows, reg)
+    if reg.current_version(sales.MODEL) is None:
+        sales.model_selection(rows, reg)
     return sales.predict(rows, reg)
 
 

@@ -149,12 +149,6 @@ def apply_bug_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.apply_bug_updates(read_table(spark, base_dir, "change_log"), read_table(spark, base_dir, "bugs"))
 
 
-def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tracklake.operators import changes
-
-    return changes.apply_deletes(*(read_table(spark, base_dir, n) for n in ("change_log", "tasks", "bugs")))
-
-
 def bug_text_features(spark: SparkSession, base_dir: str) -> DataFrame:
     from tracklake.ml import text
 

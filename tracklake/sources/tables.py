@@ -45,8 +45,14 @@ def read_jdbc(
     """Scan an entity table over JDBC, split into ``num_partitions`` id ranges.
 
     Bounds only shape the ranges; rows outside them are still read by the
-    first and last partitions.  Credentials come from ``properties``.
+    first and last partitions.  Missing ones are looked up in the database.
+    Credentials come from ``properties``.
     """
+    if num_partitions > 1 and (lower_bound is None or upper_bound is None):
+        ends = f"SELECT MIN({partition_column}) AS low, MAX({partition_column}) AS high FROM {table}"
+        low, high = read_jdbc_query(spark, url, ends, properties).first()
+        lower_bound = low if lower_bound is None else lower_bound
+        upper_bound = high if upper_bound is None else upper_bound
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in properties.items():
         reader = reader.option(key, value)
