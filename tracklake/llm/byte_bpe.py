@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 #: How a text is split before encoding; no token crosses these parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_KEPT = 500_000
+MAX_KEPT = 900_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,7 +42,7 @@ class ByteBPE:
         self.shorter = {rank: self._prefix(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
+            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
         self.parts: dict[str, bytes] = {}
@@ -52,45 +52,51 @@ class ByteBPE:
         return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        text = self.token[left] + self.token[right]
+        text, border, never = self.token[left] + self.token[right], self.size[left], 1 << 62
+        merge = lambda begin, end: self.ranks.get(text[begin:end], never)
         cuts = list(range(len(text) + 1))
-        while len(cuts) > 2:
-            merges = [self.ranks.get(text[a:b], 1 << 62) for a, b in zip(cuts, cuts[2:])]
-            lowest = min(merges)
-            if lowest == 1 << 62:
-                break
-            del cuts[merges.index(lowest) + 1]
-        return cuts == [0, self.size[left], len(text)]
+        merges = [merge(i, i + 2) for i in range(len(text) - 1)]
+        while merges and (lowest := min(merges)) < never:
+            i = merges.index(lowest)
+            if cuts[i + 1] == border:
+                return False
+            del cuts[i + 1], merges[i]
+            if i < len(merges):
+                merges[i] = merge(cuts[i], cuts[i + 2])
+            if i:
+                merges[i - 1] = merge(cuts[i - 1], cuts[i + 1])
+        return len(cuts) == 3
 
     def encode_part(self, part: bytes) -> list[int]:
         """Token ids of one part of the split."""
         if part in self.ranks:
             return [self.ranks[part]]
+        size, shorter, fits = self.size, self.shorter, self.fits
         longest = {}
-        for end, rank in self.automaton.iter(part.decode("latin-1")):
-            start = end + 1 - self.size[rank]
-            if self.size[rank] > self.size.get(longest.get(start), 0):
-                longest[start] = rank
-        failed, ids, at, token = set(), [], 0, longest[0]
+        for end, (rank, length) in self.automaton.iter(part.decode("latin-1")):
+            longest[end + 1 - length] = rank  # later ends are longer matches
+        failed, ids, at, token, last = set(), [], 0, longest[0], None
         while at < len(part):
             while token is not None:
-                if at + self.size[token] not in failed:
-                    if not ids:
+                if at + size[token] not in failed:
+                    if last is None:
                         break
-                    pair = ids[-1], token
-                    if pair not in self.fits:
-                        self.fits[pair] = self._stay_apart(*pair)
-                    if self.fits[pair]:
+                    pair = last, token
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = self._stay_apart(*pair)
+                    if fit:
                         break
-                token = self.shorter[token]
+                token = shorter[token]
             if token is None:
                 failed.add(at)
                 token = ids.pop()
-                at -= self.size[token]
+                at -= size[token]
+                last = ids[-1] if ids else None
             else:
                 ids.append(token)
-                at += self.size[token]
-                token = longest.get(at)
+                at += size[token]
+                token, last = longest.get(at), token
         return ids
 
     def encode(self, text: str) -> np.ndarray:
