@@ -13,129 +13,117 @@ are compared with the rest.  No step lists all pairs of a group.
 
 Rarity is counted in a fixed number of buckets, over all lines.  It decides
 how much work the join has, never its result, which is the same for any order.
-Tokens are 64-bit hashes.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.llm import shingles as sh
 from tracklake.llm.tables import keep
 
 WORDS = 5
-BUCKETS = 1 << 16
+#: A few longs a row, so at most some tens of megabytes go to every executor; larger tables are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """All lines with their words; ``text_key`` tells apart rows that share a doc_id."""
-    lines = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    other_space = "\t\x0b\x0c\r"
-    plain = F.when(F.col("line").rlike("[\\t\\x0B\\f\\r]"), F.translate("line", other_space, " " * 4)).otherwise(F.col("line"))
-    words = F.array_remove(F.split(F.lower(plain), " "), "")
-    return lines.select("doc_id", "text_key", "line_no", words.alias("words"))
+def _small(df: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if it has few rows."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Each line's distinct shingles; none for fewer than five words.
+def _line_sets(docs: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
+    """Lines of five words or more: a hash of their token set, its size ``n`` and its rarest tokens.
 
-    Filters on these columns belong after a written table: Spark would push
-    them down here and work out the arrays once more for each.
+    ``share`` is the threshold for prefixes; 0 lists every token.
     """
-    hashed = lines.withColumn("h", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-    shingle = lambda h, i: F.xxhash64(h, *[F.get("h", i + k) for k in range(1, WORDS)])
-    starts = F.slice("h", F.lit(1), F.greatest(F.size("h") - (WORDS - 1), F.lit(0)))
-    return hashed.withColumn("tokens", F.array_distinct(F.transform(starts, shingle))).drop("h")
-
-
-def _bucket(token: Column) -> Column:
-    return F.pmod(token, F.lit(BUCKETS)).cast("int")
-
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with ``ranks``: per bucket, the binary order of magnitude of its token count."""
-    counts = lines.select(F.explode_outer("tokens").alias("t")).groupBy(_bucket(F.col("t")).alias("b")).count()
-    every = lines.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("b")).join(counts, "b", "left")
-    rank = F.floor(F.log2(1 + F.coalesce("count", F.lit(0)))).cast("long")
-    return every.agg(F.transform(F.sort_array(F.collect_list(F.struct("b", rank.alias("r")))), lambda x: x["r"]).alias("ranks"))
-
-
-def _ordered(lines: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Tokens as sortable longs, rarest first: the rank in the high bits, the hash in the rest."""
-    lines = lines.withColumn("ranks", rarity.scalar())
-    key = lambda t: F.shiftleft(F.get("ranks", _bucket(t)), 57).bitwiseOR(F.shiftrightunsigned(t, 7))
-    return lines.withColumn("tokens", F.sort_array(F.transform("tokens", key))).drop("ranks")
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, texts in sh.batches_of(batch.column("text")):
+                lines = [text.split(b"\n") for text in texts]
+                count = np.array([len(x) for x in lines])
+                unit, hashes = sh.shingles([line for x in lines for line in x], WORDS, False)
+                keys = sh.ordered(unit, hashes, ranks)
+                size = np.bincount(unit, minlength=int(count.sum()))
+                first = np.cumsum(size) - size
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes, dtype=np.uint64)])
+                chosen = np.arange(len(unit)) - first[unit] < (size - np.ceil(share * size - 1e-9).astype(int) + 1)[unit]
+                some = np.flatnonzero(size)
+                ends = np.append(np.searchsorted(unit[chosen], some), chosen.sum())
+                doc = np.repeat(np.arange(len(texts)), count)[some]
+                line_no = (np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count))[some]
+                at = pa.array(doc + begin)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(line_no.astype(np.int32)),
+                     pa.array((sums[first + size] - sums[first]).astype(np.int64)[some]), pa.array(size[some].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[chosen]))],
+                    ["doc_id", "text_key", "line_no", "set_hash", "n", "tokens"],
+                )
+
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(rows, f"doc_id {id_type}, text_key long, line_no int, set_hash long, n int, tokens array<long>")
 
 
 def _matches(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``later``, ``earlier``) whose sets are similar enough."""
-    a = sets.select(F.col("set_id").alias("later"), F.col("tokens").alias("a"))
-    b = sets.select(F.col("set_id").alias("earlier"), F.col("tokens").alias("b"))
+    """``later`` of the pairs (``later``, ``earlier``) whose sets are similar enough."""
+    a = sets.select(F.col("line_set").alias("later"), F.col("tokens").alias("a"))
+    b = sets.select(F.col("line_set").alias("earlier"), F.col("tokens").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     similar = common >= threshold * (F.size("a") + F.size("b") - common) - 1e-9
-    return pairs.join(a, "later").join(b, "earlier").where(similar).select("later", "earlier")
+    return pairs.distinct().join(a, "later").join(b, "earlier").where(similar).select("later").distinct()
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key`` and ``line_no`` of every line that repeats an earlier one."""
     docs = docs.select("doc_id", "text").where("text is not null")
-    lines = _with_tokens(_lines(docs))
-    rarity = keep(_rarity(lines), "line_rarity")
-    n = F.size("tokens")
-    kept = keep(
-        _ordered(lines, rarity).select(
-            "doc_id", "text_key", "line_no", F.xxhash64("tokens").alias("set_id"), n.alias("n"),
-            F.slice("tokens", F.lit(1), n - F.ceil(threshold * n - 1e-9).cast("int") + 1).alias("prefix"),
-        ),
-        "line_prefixes",
-    ).where("n > 0")
+    ranks = sh.ranks_of(sh.bucket_counts(docs, WORDS, by_line=True))
+    lines = keep(_line_sets(docs, ranks, threshold), "line_prefixes")
+
+    # Sets are numbered in the order of their first lines.
     place = F.struct("doc_id", "line_no", "text_key")
-    first = keep(kept.groupBy("set_id").agg(F.min(place).alias("first")), "line_sets")
+    first = lines.groupBy("set_hash").agg(F.min(place).alias("first"), F.first("n").alias("n"), F.first("tokens").alias("tokens"))
+    first = keep(first.orderBy("first").withColumn("line_set", F.monotonically_increasing_id()), "line_sets")
 
-    tokens = kept.select("set_id", "doc_id", "n", F.posexplode("prefix").alias("at", "token"))
-    leaders = tokens.groupBy("token").agg(
-        F.min(F.struct("doc_id", "set_id", "n", "at")).alias("lead"), F.min("set_id").alias("low"), F.max("set_id").alias("high")
-    ).where("low != high").select("token", "lead")
-    shared = keep(tokens.join(leaders, "token").groupBy("token", "set_id", "n", "at").agg(F.first("lead").alias("lead")), "line_tokens")
+    tokens = first.select("line_set", "n", F.posexplode("tokens").alias("at", "token"))
+    leads = tokens.groupBy("token").agg(F.min("line_set").alias("lead"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    shared = keep(tokens.join(leads.select("token", "lead"), "token"), "line_tokens")
 
-    def possible(n1, at1, n2, at2) -> Column:
+    def possible(n1: str, at1: str, n2: str, at2: str) -> Column:
         """Length filter, and positional filter for the first token that two sets share."""
-        need = threshold / (1 + threshold) * (n1 + n2) - 1e-9
-        return (n1 >= threshold * n2 - 1e-9) & (n2 >= threshold * n1 - 1e-9) & (F.least(n1 - at1, n2 - at2) >= need)
-
-    def in_order(pairs: DataFrame) -> DataFrame:
-        """Pairs (``x``, ``y``) as (``later``, ``earlier``) by the sets' first places."""
-        x = first.select(F.col("set_id").alias("x"), F.col("first").alias("x_first"))
-        y = first.select(F.col("set_id").alias("y"), F.col("first").alias("y_first"))
-        after = F.col("x_first") > F.col("y_first")
-        return pairs.distinct().join(x, "x").join(y, "y").select(
-            F.when(after, F.col("x")).otherwise(F.col("y")).alias("later"),
-            F.when(after, F.col("y")).otherwise(F.col("x")).alias("earlier"),
-        ).distinct()
-
-    to_lead = shared.where("set_id != lead.set_id").where(possible(F.col("n"), F.col("at"), F.col("lead.n"), F.col("lead.at")))
-    pairs = in_order(to_lead.select(F.col("set_id").alias("x"), F.col("lead.set_id").alias("y")))
+        a, b = F.col(n1), F.col(n2)
+        need = threshold / (1 + threshold) * (a + b) - 1e-9
+        return (a >= threshold * b - 1e-9) & (b >= threshold * a - 1e-9) & (F.least(a - F.col(at1), b - F.col(at2)) >= need)
+
+    x, lead = shared.where("line_set != lead").alias("x"), shared.where("line_set = lead").alias("y")
+    pairs = x.join(lead, "token").where(possible("x.n", "x.at", "y.n", "y.at"))
+    pairs = keep(pairs.select(F.col("x.line_set").alias("later"), F.col("y.line_set").alias("earlier")).distinct(), "line_pairs")
 
     # Whole token sets are built again for lines in question only: the first line of each shared set.
-    asked = shared.select("set_id").distinct().join(first, "set_id").select("set_id", "first.text_key", "first.line_no")
-    texts = docs.withColumn("text_key", F.xxhash64("text")).join(asked.select("text_key").distinct(), "text_key", "left_semi")
-    again = _with_tokens(_lines(texts.select(F.lit(None).alias("doc_id"), "text").distinct()))
-    sets = keep(again.join(asked, ["text_key", "line_no"]).select("set_id", "tokens"), "line_token_sets")
-    matched = keep(_matches(pairs, sets, threshold).select("later").distinct(), "line_matches")
+    asked = first.join(shared.select("line_set").distinct(), "line_set", "left_semi").select("line_set", "first.text_key", "first.line_no")
+    wanted = _small(keep(asked.select("text_key").distinct(), "line_texts"))
+    texts = docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    again = _line_sets(texts, ranks, 0.0).select("text_key", "line_no", "tokens")
+    sets = keep(again.join(asked, ["text_key", "line_no"]).select("line_set", "tokens"), "line_token_sets")
+    matched = keep(_matches(pairs, sets, threshold), "line_matches")
 
     # Lines without a match so far, against all earlier lines of their groups.
-    single = shared.join(matched.withColumnRenamed("later", "set_id"), "set_id", "left_anti")
+    single = shared.join(matched.select(F.col("later").alias("line_set")), "line_set", "left_anti")
     x, y = single.alias("x"), shared.alias("y")
-    rest = x.join(y, F.col("x.token") == F.col("y.token")).where(
-        (F.col("x.set_id") != F.col("y.set_id")) & (F.col("y.set_id") != F.col("y.lead.set_id"))
-        & possible(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"))
+    rest = x.join(y, "token").where(
+        (F.col("y.line_set") < F.col("x.line_set")) & (F.col("y.line_set") != F.col("y.lead")) & possible("x.n", "x.at", "y.n", "y.at")
     )
-    more = _matches(in_order(rest.select(F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"))), sets, threshold)
-    later = matched.union(more.select("later")).distinct().withColumnRenamed("later", "set_id").withColumn("near", F.lit(True))
-    is_copy = F.col("near").isNotNull() | (place != F.col("first"))
-    return kept.drop("prefix").join(first, "set_id").join(later, "set_id", "left").where(is_copy).select("doc_id", "text_key", "line_no")
+    more = _matches(rest.select(F.col("x.line_set").alias("later"), F.col("y.line_set").alias("earlier")), sets, threshold)
+    later = matched.union(more).select(F.col("later").alias("line_set"), F.lit(True).alias("near"))
+    known = first.select("set_hash", "line_set", "first").join(later, "line_set", "left")
+    copies = lines.drop("tokens").join(known, "set_hash").where(F.col("near").isNotNull() | (place != F.col("first")))
+    return copies.select("doc_id", "text_key", "line_no")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -147,7 +135,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named ``n_removed`` is replaced.  No documents, no rows.
     """
     removed = repeated_lines(docs, threshold).groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("gone"))
-    removed = removed.select(F.struct("doc_id", "text_key").alias("key"), "gone")
+    removed = keep(removed.select(F.struct("doc_id", "text_key").alias("key"), "gone"), "repeated_lines")
+    if (removed.agg(F.sum(F.size("gone"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        removed = F.broadcast(removed)
     columns = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select(F.struct(*columns).alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
     rows = rows.join(removed, "key", "left")
