@@ -29,7 +29,7 @@ def test_archive_round_trip(spark, tmp_path):
         revisit = i is not None and i < last
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         want[i, len(data), digest, "revisit" if revisit else "response", last if revisit else None, None if revisit else data] += 1
-    got = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload and bytes(r.payload) if r.payload is None else bytes(r.payload)) for r in found)
+    got = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, None if r.payload is None else bytes(r.payload)) for r in found)
     assert got == want and directory.count() > 1
     some = find_captures(df.where("page_id = 1"), directory, folder)
     assert some.count() == 2 and url_key("https://www.a.org/b?c") == "org,a,www)/b?c"

@@ -44,7 +44,7 @@ class ByteBPE:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.parts: dict[str, bytes] = {}
 
     def _prefix(self, token: bytes) -> int | None:
@@ -81,10 +81,10 @@ class ByteBPE:
                 if at + size[token] not in failed:
                     if last is None:
                         break
-                    pair = last, token
+                    pair = last << 32 | token  # a plain number, which the garbage collector need not visit
                     fit = fits.get(pair)
                     if fit is None:
-                        fit = fits[pair] = self._stay_apart(*pair)
+                        fit = fits[pair] = self._stay_apart(last, token)
                     if fit:
                         break
                 token = shorter[token]
