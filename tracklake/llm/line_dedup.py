@@ -106,11 +106,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = keep(pairs.select(F.col("x.line_set").alias("later"), F.col("y.line_set").alias("earlier")).distinct(), "line_pairs")
 
     # Whole token sets are built again for lines in question only: the first line of each shared set.
-    asked = first.join(shared.select("line_set").distinct(), "line_set", "left_semi").select("line_set", "first.text_key", "first.line_no")
-    wanted = _small(keep(asked.select("text_key").distinct(), "line_texts"))
-    texts = docs.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    asked = first.join(shared.select("line_set").distinct(), "line_set", "left_semi")
+    asked = keep(asked.select("line_set", F.struct("first.doc_id", "first.text_key").alias("key"), "first.text_key", "first.line_no"), "asked_lines")
+    texts = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).join(_small(asked.select("key")), "key", "left_semi")
     again = _line_sets(texts, ranks, 0.0).select("text_key", "line_no", "tokens")
-    sets = keep(again.join(asked, ["text_key", "line_no"]).select("line_set", "tokens"), "line_token_sets")
+    again = again.join(_small(asked.drop("key")), ["text_key", "line_no"])
+    sets = keep(again.groupBy("line_set").agg(F.first("tokens").alias("tokens")), "line_token_sets")
     matched = keep(_matches(pairs, sets, threshold), "line_matches")
 
     # Lines without a match so far, against all earlier lines of their groups.
