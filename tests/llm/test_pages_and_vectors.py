@@ -55,6 +55,16 @@ def test_main_text(spark):
     assert texts == {1: "A & B\n\nOne two three four\n\nfive", 2: "No article <here>", 3: "", 4: "", 5: "plain"}
 
 
+def test_template_text_depends_on_the_host(spark):
+    page = '<body><form><div class="has-sidebar"><div class="x1"><p>{}</p></div><div class="x2"><p>{}</p></div></div></form></body>'
+    topics = "hats", "boats", "trees", "stones"
+    rows = [(k, f"http://a.org/{k}", page.format("All about hats", f"A long story of {t}")) for k, t in enumerate(topics)]
+    rows += [(k + 10, f"http://b.org/{k}", page.format(f"All about {t}", "A long story of hats")) for k, t in enumerate(topics)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame([(*r, "k") for r in rows], PAGES)).collect()}
+    assert rows[0][2] == rows[4][2]
+    assert texts == {k: f"A long story of {t}" for k, t in enumerate(topics)} | {k + 10: f"All about {t}" for k, t in enumerate(topics)}
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 8)) + 4 * rng.normal(size=(20, 8)).repeat(150, axis=0)
