@@ -126,8 +126,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragmen
     """Group documents whose n-gram sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns for every row of ``docs``: ``doc_id``, ``text_key`` (a hash of the
-    text, to tell apart rows that share an id), ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` that links reach.  Texts of fewer
+    text, to tell apart rows that share an id), ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` that links reach, and
+    ``group_id``, which tells groups apart whose ids are null or shared and is
+    null for texts without words.  Texts of fewer
     than ``n`` words have their whole word sequence as one n-gram.  Null and
     empty texts, and texts without words, are linked with nothing.  Repeated
     rows are linked.  No documents, no rows.
@@ -191,5 +193,5 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragmen
     lowest = member.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = distinct.select("set_id").join(whole, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).join(lowest, "component")
     rows = sets.select("doc_id", "text_key", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("set_id")).alias("set_id"))
-    rows = rows.join(by_set.select("set_id", "component_id"), "set_id", "left")
-    return rows.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = rows.join(by_set.select("set_id", "component_id", F.col("component").alias("group_id")), "set_id", "left")
+    return rows.select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_id")

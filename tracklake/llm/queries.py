@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its number of distinct 4-word shingles and its group of near copies."""
-    return near_duplicates(corpus_table(spark, base_dir, "documents"), n=4, threshold=0.85).drop("text_key")
+    return near_duplicates(corpus_table(spark, base_dir, "documents"), n=4, threshold=0.85).drop("text_key", "group_id")
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
