@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its distinct shingles of five words.  Two lines match when
+A line's tokens are its distinct shingles of five words; a shorter line has its
+whole word sequence as its one token, so its copies match.  Two lines match when
 the Jaccard similarity of their token sets is at least ``threshold``; of each
 match the later line (by ``doc_id``, then line number) goes.
 
@@ -38,7 +39,7 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def _line_sets(docs: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
-    """Lines of five words or more: a hash of their token set, its size ``n`` and its rarest tokens.
+    """Lines with words: a hash of their token set, its size ``n`` and its rarest tokens.
 
     ``share`` is the threshold for prefixes; 0 lists every token.
     """
@@ -48,7 +49,7 @@ def _line_sets(docs: DataFrame, ranks: np.ndarray, share: float) -> DataFrame:
             for begin, texts in sh.batches_of(batch.column("text")):
                 lines = [text.split(b"\n") for text in texts]
                 count = np.array([len(x) for x in lines])
-                unit, hashes = sh.shingles([line for x in lines for line in x], WORDS, False)
+                unit, hashes = sh.shingles([line for x in lines for line in x], WORDS, True)
                 keys = sh.ordered(unit, hashes, ranks)
                 size = np.bincount(unit, minlength=int(count.sum()))
                 first = np.cumsum(size) - size
@@ -130,8 +131,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every row of ``docs`` with repeated lines taken out of ``text``, and ``n_removed``, their number.
 
-    Lines of fewer than five words have no tokens and always stay, as do null
-    and empty texts.  Rows that share doc_id and text are one document and keep
+    Lines without words have no tokens and always stay, as do null and empty
+    texts.  Rows that share doc_id and text are one document and keep
     the same lines.  Columns of ``docs`` other than these pass through; one
     named ``n_removed`` is replaced.  No documents, no rows.
     """

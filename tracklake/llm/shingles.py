@@ -60,7 +60,7 @@ def shingles(units: list[bytes], size: int, short: bool) -> tuple[np.ndarray, np
     unit = np.searchsorted(first, starts, side="right") - 1
     count = np.bincount(unit, minlength=len(units))
     hashes = np.zeros(len(words), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(words))):
         hashes[: len(words) - k] = hashes[: len(words) - k] * _BASE + words[k:]
     whole = np.zeros(len(words), bool)
     whole[: max(0, len(words) - size + 1)] = unit[: max(0, len(words) - size + 1)] == unit[size - 1:]
@@ -103,7 +103,7 @@ def bucket_counts(docs: DataFrame, size: int, by_line: bool = False) -> np.ndarr
         for batch in batches:
             for _, texts in batches_of(batch.column(0)):
                 units = [line for text in texts for line in text.split(b"\n")] if by_line else texts
-                total += np.bincount((shingles(units, size, not by_line)[1] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                total += np.bincount((shingles(units, size, True)[1] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])], ["bucket", "n"])
 
