@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.byte_bpe import decode_ids, encode_texts
 from tracklake.llm.html_wrappers import extract_main_text
+from tracklake.llm.language_id import train_language_id
+from tracklake.llm.lexical_search import search_documents
 from tracklake.llm.line_dedup import dedup_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.packing import pack_pieces, token_pieces
@@ -89,3 +91,15 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return extract_main_text(corpus_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search_documents(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document; labels of one fold of four are held out."""
+    docs = corpus_table(spark, base_dir, "documents")
+    found = train_language_id(docs.where(_fold(4) != 2)).predict(docs)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "bits_per_char", "unlike")
