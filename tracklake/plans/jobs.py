@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake import schemas
 from tracklake.functions.expr import DEFAULT_AS_OF
-from tracklake.operators import changes, enrich, health, listing, reports, validation
+from tracklake.operators import changes, enrich, health, history, listing, reports, validation
 from tracklake.session import run_dir
 from tracklake.sources import topics
 from tracklake.sources.marts import ResultStore
@@ -222,3 +222,10 @@ def dashboard_stats(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every task and bug that the snapshots and the change log tell of."""
+    t = _tables(spark, base_dir, "change_log", "tasks", "bugs")
+    log = changes.normalize_changes(t["change_log"]).checkpoint(eager=True)
+    return history.change_history(log, t["tasks"], t["bugs"], normalized=True)
