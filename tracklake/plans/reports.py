@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.expr import DEFAULT_AS_OF
-from tracklake.operators import enrich, health
+from tracklake.operators import duplicates, enrich, health, hierarchy, planning
 from tracklake.operators import reports as rep
 from tracklake.sources.tables import read_table
 
@@ -146,3 +146,29 @@ def asset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def list_assets(spark: SparkSession, base_dir: str, category: str | None = None) -> DataFrame:
     return rep.list_assets(rep.asset_catalogue(read_table(spark, base_dir, "part")), category)
+
+
+def bug_duplicate_candidates(spark: SparkSession, base_dir: str, min_similarity: float = 0.8) -> DataFrame:
+    """Bugs whose title nearly repeats an older one of the same product."""
+    return duplicates.bug_duplicate_candidates(*_t(spark, base_dir, "bugs"), min_similarity)
+
+
+def department_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members and open work per department, with all departments below it."""
+    return hierarchy.department_workload(*_t(spark, base_dir, "departments", "members", "tasks", "bugs"))
+
+
+def project_burndown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.project_burndown(*_t(spark, base_dir, "tasks"))
+
+
+def bug_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.bug_resolution_times(*_t(spark, base_dir, "bugs"))
+
+
+def project_schedule_deviation(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31") -> DataFrame:
+    return planning.project_schedule_deviation(*_t(spark, base_dir, "projects", "tasks"), as_of=as_of)
+
+
+def story_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.story_delivery(*_t(spark, base_dir, "stories", "tasks"))
