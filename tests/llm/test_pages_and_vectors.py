@@ -65,6 +65,15 @@ def test_template_text_depends_on_the_host(spark):
     assert texts == {k: f"A long story of {t}" for k, t in enumerate(topics)} | {k + 10: f"All about {t}" for k, t in enumerate(topics)}
 
 
+def test_headings_that_articles_share_stay(spark):
+    # Made-up articles with the same headings, and the same notice in a box of its own.
+    page = "<body><div>Site</div><article><h1>T{0}</h1><h2>Overview</h2><p>All of {0} text {0}.</p><div class=zz><p>Buy now</p></div><h2>References</h2><p>See {0}.</p></article></body>"
+    names = ["one", "two", "three", "four", "five"]
+    pages = spark.createDataFrame([(k, "http://a.b/", page.format(n)) for k, n in enumerate(names)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {k: f"T{n}\n\nOverview\n\nAll of {n} text {n}.\n\nReferences\n\nSee {n}." for k, n in enumerate(names)}
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 8)) + 4 * rng.normal(size=(20, 8)).repeat(150, axis=0)

@@ -37,6 +37,16 @@ def test_round_trip(odd_docs, no_docs, ranks_file):
     assert encode_texts(no_docs, ranks_file).count() == 0
 
 
+def test_marks_join_punctuation(spark):
+    """Made-up words whose lower case ends in a combining dot."""
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    text = "a\u0130, b\u0130. \u0130! KAD\u0130, plain, e\u0301. x"
+    (row,) = token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), file).collect()
+    assert np.frombuffer(bytes(row.ids), "<u4").tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_pieces_equal_whole_text_tokens(odd_docs):
     from tokenizers import Tokenizer
 

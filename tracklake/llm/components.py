@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.tables import keep
+from tracklake.llm.tables import keep, settle
 
 
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
@@ -15,6 +15,10 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
     its label's own label, so that chains shorten to a fraction each time.
     Rounds go on until no label changes; each starts from a written table.
     """
+    return settle(lambda: _labels(edges, name), f"{name}_components")
+
+
+def _labels(edges: DataFrame, name: str) -> DataFrame:
     both = keep(
         edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
         .union(edges.select(F.col("b").alias("node"), F.col("a").alias("other"))).distinct(),

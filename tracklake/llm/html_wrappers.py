@@ -6,7 +6,7 @@ aligning the pages' slots, each the elements around a text (with class, id and
 role) and the text itself.  A text that most pages with such elements share is
 template and keeps its value in the wrapper; all others become open slots.
 
-Main text is what fills the open slots, without the parts that HTML or their
+Main text is what fills the open slots, with the headings that articles share, without the parts that HTML or their
 names mark as menus, notices and the like.  A name is not believed where nearly
 all of a host's varying text lies inside that part.
 
@@ -44,8 +44,11 @@ OTHER_NAMES = re.compile(
     r"|breadcrumbs?|footer|comments?|replies|respond|disqus|share|social|related|popup|modal|alert|complementary|search)(?:$|[\s_-])", re.I,
 )
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-DIGITS = re.compile(r"\d+")
+#: Numbers in names mostly count pages; single digits tell a page's parts apart.
+DIGITS = re.compile(r"\d{2,}")
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that set a part of a page apart from the text around it.
+BOXES = {"div", "section", "figure", "table", "header"}
 #: Where main text is looked for, best first.
 ROOTS = ("article", "main", "body")
 MAX_GROUP = 8
@@ -74,8 +77,8 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 def slots(page: str) -> Iterator[tuple[str, str | None]]:
     """``(path, text)`` in page order; a None text ends a block.
 
-    Paths have a line for each element around a text: its tag and names, digits
-    left out.  ``-`` marks a part that holds no main text, ``~`` one whose name
+    Paths have a line for each element around a text: its tag and names, longer
+    numbers left out.  ``-`` marks a part that holds no main text, ``~`` one whose name
     says so.  Open elements end with the one around them.
     """
     open_tags: list[tuple[str, str]] = []
@@ -199,8 +202,32 @@ def reading_rules(wrapper: dict) -> tuple[set[str], set[str], set[str]]:
             if line.startswith("~"):
                 inside["\n".join(lines[:k + 1])] += size
     whole = {part for part, size in inside.items() if size >= NEARLY_ALL * total}
-    used = {kind for slot in varying if not is_side(opened(slot)[:-1], whole) for kind in kinds(slot)}
-    return template, whole, used
+    articles = {slot: size for slot, size in varying.items() if not is_side(opened(slot)[:-1], whole)}
+    used = {kind for slot in articles for kind in kinds(slot)}
+    return template - running_text(template, articles), whole, used
+
+
+def running_text(template: set[str], articles: dict[str, int]) -> set[str]:
+    """Template slots that belong to the articles: headings and the like that many of them share.
+
+    They stand in the innermost part with nearly all varying text, and not in a
+    box of its own there that never varies, as a notice would.
+    """
+    held = Counter()
+    for slot, size in articles.items():
+        lines = slot.split("\n")[:-1]
+        for k in range(len(lines)):
+            held["\n".join(lines[:k + 1])] += size
+    full = [part for part, size in held.items() if size >= NEARLY_ALL * sum(articles.values())]
+    article = max(full, key=lambda part: (part.count("\n"), part), default=None)
+
+    def belongs(slot: str) -> bool:
+        lines = slot.split("\n")[:-1]
+        parts = ["\n".join(lines[:k + 1]) for k in range(len(lines))]
+        boxes = [p for p, line in zip(parts, lines) if line.split(" ")[0] in BOXES]
+        return article in parts and all(held[p] for p in boxes)
+
+    return {slot for slot in template if belongs(slot)}
 
 
 def is_side(path: str, whole: set[str]) -> bool:

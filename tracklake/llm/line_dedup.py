@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm import shingles as sh
-from tracklake.llm.tables import keep
+from tracklake.llm.tables import keep, settle
 
 WORDS = 5
 #: A few longs a row, so at most some tens of megabytes go to every executor; larger tables are joined by a shuffle.
@@ -136,8 +136,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     the same lines.  Columns of ``docs`` other than these pass through; one
     named ``n_removed`` is replaced.  No documents, no rows.
     """
-    removed = repeated_lines(docs, threshold).groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("gone"))
-    removed = keep(removed.select(F.struct("doc_id", "text_key").alias("key"), "gone"), "repeated_lines")
+    lines_of = F.struct("doc_id", "text_key").alias("key")
+    removed = settle(lambda: repeated_lines(docs, threshold).groupBy(lines_of).agg(F.collect_set("line_no").alias("gone")), "repeated_lines")
     if (removed.agg(F.sum(F.size("gone"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         removed = F.broadcast(removed)
     columns = [c for c in docs.columns if c != "n_removed"]

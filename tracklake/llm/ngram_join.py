@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import shingles as sh
 from tracklake.llm.components import components
-from tracklake.llm.tables import keep
+from tracklake.llm.tables import keep, settle
 
 #: Two longs a row, so at most some tens of megabytes go to every executor; larger tables are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -134,7 +134,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragmen
     empty texts, and texts without words, are linked with nothing.  Repeated
     rows are linked.  No documents, no rows.
     """
-    docs = docs.select("doc_id", "text")
+    return settle(lambda: _groups(docs.select("doc_id", "text"), n, threshold, fragments), "ngram_groups")
+
+
+def _groups(docs: DataFrame, n: int, threshold: float, fragments: int) -> DataFrame:
     counts = sh.bucket_counts(docs, n)
     ranks, cuts = sh.ranks_of(counts), _cuts(counts, fragments)
     sets = keep(_prefixes(docs, n, threshold, ranks), "ngram_prefixes")

@@ -56,7 +56,8 @@ class _WordTokens(dict):
     def _split(word: str) -> tuple[str, str]:
         """A plain word and the punctuation after it, which the tokenizer always separates; case is dropped."""
         core = word.rstrip(".,!?;:")
-        if not core or not core[-1].isalpha():
+        # Lower case may end in a mark of its own (as that of a dotted capital I does), which joins the punctuation.
+        if not core or not core.lower()[-1].isalpha():
             return word, ""
         return core.lower() if core.isascii() else core, word[len(core):]
 

@@ -1,9 +1,11 @@
 """Hashed word shingles of many texts at once, with numpy.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
-A word's hash is a difference of running sums over its batch, so a batch costs
-a few passes over its bytes and no Python loop over words.  Shingles are
-64-bit hashes and the same on every executor.
+A word's hash is a difference of running sums over the bytes around it, so
+hashing costs a few passes over the bytes and no Python loop over words.  Sums
+run over ``PIECE_BYTES`` at a time, cut between words, which bounds the memory
+that a very long text takes.  Shingles are 64-bit hashes and the same on every
+executor.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 HASH_BITS = 57
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,9 +30,13 @@ _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) |
 _LETTERS[65:91] = _LETTERS[97:123]
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(count - 1, base, np.uint64)]))
+
+
 @cache
-def _powers(base: int, bits: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full((1 << bits) - 1, base, np.uint64)]))
+def _piece_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(int(_BASE), 2 * PIECE_BYTES), _powers(int(_INVERSE), 2 * PIECE_BYTES)
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -38,14 +45,30 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each word in ``buffer`` and its hash."""
-    solid = np.concatenate([[False], ~_SPACE[buffer], [False]])
+def _hashes_of_piece(piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    solid = np.concatenate([[False], ~_SPACE[piece], [False]])
     edges = np.flatnonzero(solid[1:] != solid[:-1])
     starts, ends = edges[::2], edges[1::2]
-    bits = max(16, int(len(buffer)).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[buffer] * _powers(int(_BASE), bits)[: len(buffer)], dtype=np.uint64)])
-    return starts, _mixed((sums[ends] - sums[starts]) * _powers(int(_INVERSE), bits)[starts])
+    up, down = _piece_powers()
+    if len(piece) > len(up):  # one word longer than a piece
+        up, down = _powers(int(_BASE), len(piece)), _powers(int(_INVERSE), len(piece))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTERS[piece] * up[: len(piece)], dtype=np.uint64)])
+    return starts, _mixed((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each word in ``buffer`` and its hash."""
+    starts, hashes, begin = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    while begin < len(buffer):
+        end, step = min(begin + PIECE_BYTES, len(buffer)), PIECE_BYTES
+        while end < len(buffer) and not _SPACE[buffer[end]]:
+            space = np.flatnonzero(_SPACE[buffer[end:end + step]])
+            end, step = (end + int(space[0]), step) if len(space) else (min(end + step, len(buffer)), 2 * step)
+        found, values = _hashes_of_piece(buffer[begin:end])
+        starts.append(found + begin)
+        hashes.append(values)
+        begin = end
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
 def shingles(units: list[bytes], size: int, short: bool) -> tuple[np.ndarray, np.ndarray]:

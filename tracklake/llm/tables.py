@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import atexit
+import gc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +16,45 @@ def corpus_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+#: Folders of tables kept by this process and not yet deleted.
+_kept: list[str] = []
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     Later stages then start from files that every executor can reach, so a
     lost executor never forces the work before this point to run again.  The
-    folder is deleted when the Python process that made it ends.
+    folder is deleted when the Python process that made it ends, or sooner by
+    ``settle``.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
-    atexit.register(_delete, spark, path)
+    if not _kept:
+        atexit.register(_delete_from, spark, 0)
+    _kept.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def settle(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Keep what ``make`` returns, and delete the tables that were kept on the way to it."""
+    begin = len(_kept)
+    result = keep(make(), name)
+    path = _kept.pop()
+    _delete_from(result.sparkSession, begin)
+    _kept.append(path)
+    return result
+
+
+def _delete_from(spark: SparkSession, begin: int) -> None:
     context = spark.sparkContext
-    if context._jsc is None:  # the session has ended, and with it the way to reach the folder
+    paths, _kept[begin:] = _kept[begin:], []
+    if context._jsc is None:  # the session has ended, and with it the way to reach the folders
         return
-    target = context._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+    for path in paths:
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+    # Spark deletes shuffle files once the plans that wrote them are collected as garbage.
+    gc.collect()
+    context._jvm.System.gc()
