@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -37,6 +40,45 @@ def test_rules_equal_plain_counts(spark, odd_docs, no_docs):
     assert quality_rules(odd_docs, labels.limit(0)).where("kept = base_failed").count() == 0
 
 
+def test_ratio_equals_plain_sums(spark):
+    """Every word and pair of made-up texts has a bucket of its own here, so plain counts give the same ratios."""
+    good, odd = "the cat sat on the mat", "mat zzz the on qqq"
+    texts = [(1, good), (2, good + " again"), (3, odd)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    grams = {i: [*t.split(), *zip(t.split(), [*t.split()[1:], None])] for i, t in texts}
+    every, trusted = Counter(g for x in grams.values() for g in x), Counter(grams[1])
+    share = lambda g: 0.9 * (trusted[g] / trusted.total()) / (every[g] / every.total()) + 0.1
+    want = {i: np.mean([math.log(share(g)) for g in x]) for i, x in grams.items()}
+    rows = quality_rules(docs, spark.createDataFrame([(1, 1, 0)], LABELS), min_words=1).collect()
+    assert {r.doc_id: round(r.ratio, 9) for r in rows} == {i: round(x, 9) for i, x in want.items()}
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(4)
+    text = "we read the long report and then wrote a short answer to it because nobody else had time".split()
+    rows = [(k, " ".join(text[k % 17:] + text[:k % 17]) + f" {k}") for k in range(40)] + [(99, " ".join(rng.sample(text, 17)) + " 99")]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 40, 2)], LABELS)
+    ratio = {r.doc_id: r.ratio for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()}
+    assert ratio[99] < min(ratio[k] for k in range(40))
+
+
+def test_filtering_costs_no_second_count(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{k % 9000}" for k in range(30_000)))], "doc_id long, text string")
+    begin = time.monotonic()
+    rows = quality_rules(docs, spark.createDataFrame([(1, 1, 0)], LABELS))
+    assert rows.where("kept").count() == 0 and rows.where("n_repeat_words > 0").count() == 1
+    assert time.monotonic() - begin < 60
+
+
+def test_rules_separate_held_out_documents(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality_rules(docs, labels.where("doc_id % 2 = 0")).where("not base_failed").select("doc_id", "kept")
+    judged = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    share = {r[0]: r[1] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("double"))).collect()}
+    assert share[1] > 0.99 and share[0] < 0.02
+
+
 @pytest.mark.parametrize("query,label", [(queries.document_toxicity, "toxic"), (queries.document_quality, "quality")])
 def test_held_out_documents(spark, query, label):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -1,16 +1,14 @@
 """Keep or reject documents by counting rules and an n-gram likelihood ratio.
 
-Two multinomials over hashed n-grams are counted: one over documents that are
-trusted, one over the whole corpus.  A document's score is the mean, over its
-n-grams, of ``log p_trusted - log p_corpus``; below ``min_ratio`` it is
-rejected.  The n-grams are the last three characters of each word: endings
-show inflection, punctuation and capitals, which tell running prose from
-menus, symbol noise and shouting, and unlike whole words they are frequent
-enough to be counted well.  The decision is a fixed threshold, so equal texts
-always share a verdict.
-
-Everything is a DataFrame expression.  The counts have ``buckets`` rows
-however large the corpus is.
+Two multinomials over hashed words and word pairs are counted: one over
+documents that are trusted, one over the whole corpus.  A document's score is
+the mean, over its n-grams, of ``log p_trusted - log p_corpus``; below
+``min_ratio`` it is rejected.  Spam, lists of odd words and words in random
+order have n-grams that trusted text lacks.  The decision is a fixed threshold,
+so equal texts always share a verdict.
+
+Everything is a DataFrame expression.  Buckets grow with the number of trusted
+documents, which is bounded, so that each holds about as many n-grams at any size.
 """
 
 from __future__ import annotations
@@ -21,24 +19,33 @@ from pyspark.sql import functions as F
 #: Words are separated by these characters only.
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOL = "[#*$%&|<>]"
+#: Hash buckets for each trusted document; with more, most n-grams of good text look new, with fewer, bad ones hide among good ones.
+BUCKETS_PER_TRUSTED = 40
+#: Share of the corpus in the trusted multinomial, which bounds what a single n-gram can cost.
+CORPUS_SHARE = 0.1
 
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def _ending(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(buckets)).cast("int")
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _grams(h: str, buckets: int) -> Column:
+    """Buckets of all words and of all pairs of neighbours; the last word's neighbour is the end."""
+    bucket = lambda x: F.pmod(x, F.lit(buckets)).cast("int")
+    return F.concat(F.transform(h, bucket), F.transform(h, lambda x, i: bucket(F.xxhash64(x, F.get(h, i + 1)))))
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words inside a 3-word window that occurs twice or more.
+    """Add ``n_repeat_words``, from word hashes ``h``: words inside a 3-word window that occurs twice or more.
 
     Hashed windows are sorted together with their positions, which makes equal
     ones neighbours: n log n for any text, and no work for texts whose windows
     all differ.  Each step is a column of its own so that none is computed twice.
     """
-    df = df.withColumn("h", F.transform("words", lambda w: F.xxhash64(w)))
     window = lambda h, i: F.xxhash64(h, F.get("h", i + 1), F.get("h", i + 2))
     whole = F.slice("h", F.lit(1), F.greatest(F.size("h") - 2, F.lit(0)))
     df = df.withColumn("windows", F.transform(whole, window)).drop("h")
@@ -60,27 +67,25 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("at")
 
 
-def ending_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
-    """One row with ``ratios``: per bucket, log p_trusted - log p_corpus with add-one smoothing.
+def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
+    """One row with ``ratios``: per bucket, log p_trusted - log p_corpus.
 
     ``trusted_ids`` must be bounded by the caller, since every task gets a copy.
     Without any trusted text all ratios are 0.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    endings = docs.join(F.broadcast(trusted), "doc_id", "left").select(
-        F.explode(words_of(F.col("text"))).alias("word"), "trusted"
-    )
-    counts = endings.groupBy(_ending(F.col("word"), buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
+    hashed = docs.join(F.broadcast(trusted), "doc_id", "left").select(_hashes(words_of(F.col("text"))).alias("h"), "trusted")
+    grams = hashed.select(F.explode(_grams("h", buckets)).alias("bucket"), "trusted")
+    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     both = every.join(counts, "bucket", "left").na.fill(0, ["n", "t"])
     rows = both.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "n", "t"))).alias("rows"),
         F.sum("n").alias("all_n"), F.sum("t").alias("all_t"),
     )
-    ratio = lambda r: (
-        F.log((r["t"] + 1) / (F.col("all_t") + buckets)) - F.log((r["n"] + 1) / (F.col("all_n") + buckets))
-    )
-    return rows.select(F.transform("rows", lambda r: F.when(F.col("all_t") > 0, ratio(r)).otherwise(0.0)).alias("ratios"))
+    lift = lambda r: (r["t"] / F.col("all_t")) / (r["n"] / F.col("all_n"))
+    ratio = lambda r: F.when((F.col("all_t") > 0) & (r["n"] > 0), F.log((1 - CORPUS_SHARE) * lift(r) + CORPUS_SHARE)).otherwise(0.0)
+    return rows.select(F.transform("rows", ratio).alias("ratios"))
 
 
 def quality_rules(
@@ -88,15 +93,11 @@ def quality_rules(
     labels: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    min_ratio: float = -1.0,
-    buckets: int = 1 << 14,
+    min_ratio: float = -0.15,
     max_trusted: int = 20_000,
 ) -> DataFrame:
     """Every row of ``docs`` with its measures, ``ratio``, ``base_failed`` and ``kept``; ``row`` is the whole input row.
 
-    Filter the result after writing it: Spark moves filters below the steps that
-    build each text's arrays, and would then build them again and again.
-
     ``labels`` names the trusted documents (``quality`` = 1); at most
     ``max_trusted`` of them, chosen by a hash of the id, are counted for the
     trusted multinomial.  Corpus counts cover every document.
@@ -108,7 +109,8 @@ def quality_rules(
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted_ids = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     docs = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ratios = ending_ratios(docs, trusted_ids, buckets)
+    buckets = 1 << max(10, (BUCKETS_PER_TRUSTED * trusted_ids.count()).bit_length())
+    ratios = gram_ratios(docs, trusted_ids, buckets)
 
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     df = docs.select(
@@ -118,14 +120,14 @@ def quality_rules(
         lines.alias("lines"),
     )
     df = df.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).drop("lines")
-    df = _with_repeated_words(df)
     total = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w))
-    df = df.withColumn("ratios", ratios.scalar())
-    sum_of_ratios = F.aggregate("words", F.lit(0.0), lambda s, w: s + F.get("ratios", _ending(w, buckets)))
-    score = sum_of_ratios / F.greatest(F.size("words"), F.lit(1))
-    df = df.select(
-        "row", "doc_id", F.size("words").cast("long").alias("n_words"), total.alias("word_chars"), "n_symbols",
-        "n_dup_lines", "n_repeat_words", score.alias("ratio"),
-    )
+    df = df.withColumn("word_chars", total).withColumn("h", _hashes(F.col("words"))).drop("words").withColumn("ratios", ratios.scalar())
+    sum_of_ratios = F.aggregate(_grams("h", buckets), F.lit(0.0), lambda s, g: s + F.get("ratios", g))
+    df = df.withColumn("ratio", sum_of_ratios / F.greatest(2 * F.size("h"), F.lit(1))).withColumn("n_words", F.size("h").cast("long"))
+    df = _with_repeated_words(df.drop("ratios"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
+    # Spark would move a filter on these below the steps above and take them again for it; it moves none past a row number.
+    df = df.select("row", "doc_id", F.struct(*measures, F.monotonically_increasing_id().alias("row_no")).alias("m"))
+    df = df.select("row", "doc_id", *[F.col("m")[c].alias(c) for c in measures])
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return df.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= min_ratio))
