@@ -33,10 +33,13 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _grams(h: str, buckets: int) -> Column:
-    """Buckets of all words and of all pairs of neighbours; the last word's neighbour is the end."""
-    bucket = lambda x: F.pmod(x, F.lit(buckets)).cast("int")
-    return F.concat(F.transform(h, bucket), F.transform(h, lambda x, i: bucket(F.xxhash64(x, F.get(h, i + 1)))))
+def _grams(h: str) -> Column:
+    """Hashes of all words and of all pairs of neighbours; the last word's neighbour is the end."""
+    return F.concat(F.col(h), F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
+
+
+def _bucket(gram: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(gram, 64 - bits).cast("int")
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
@@ -67,17 +70,18 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("at")
 
 
-def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
-    """One row with ``ratios``: per bucket, log p_trusted - log p_corpus.
+def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, bits: int) -> DataFrame:
+    """One row with ``ratios``: log p_trusted - log p_corpus for each of ``2 ** bits`` buckets.
 
     ``trusted_ids`` must be bounded by the caller, since every task gets a copy.
     Without any trusted text all ratios are 0.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     hashed = docs.join(F.broadcast(trusted), "doc_id", "left").select(_hashes(words_of(F.col("text"))).alias("h"), "trusted")
-    grams = hashed.select(F.explode(_grams("h", buckets)).alias("bucket"), "trusted")
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    # Before a plain explode, Spark would build each array once more, to filter out empty ones.
+    grams = hashed.select(F.explode_outer(_grams("h")).alias("gram"), "trusted")
+    counts = grams.groupBy(_bucket(F.col("gram"), bits).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
+    every = docs.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("bucket"))
     both = every.join(counts, "bucket", "left").na.fill(0, ["n", "t"])
     rows = both.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "n", "t"))).alias("rows"),
@@ -109,8 +113,8 @@ def quality_rules(
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted_ids = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     docs = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    buckets = 1 << max(10, (BUCKETS_PER_TRUSTED * trusted_ids.count()).bit_length())
-    ratios = gram_ratios(docs, trusted_ids, buckets)
+    bits = max(10, (BUCKETS_PER_TRUSTED * trusted_ids.count()).bit_length())
+    ratios = gram_ratios(docs, trusted_ids, bits)
 
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
     df = docs.select(
@@ -122,7 +126,7 @@ def quality_rules(
     df = df.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).drop("lines")
     total = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w))
     df = df.withColumn("word_chars", total).withColumn("h", _hashes(F.col("words"))).drop("words").withColumn("ratios", ratios.scalar())
-    sum_of_ratios = F.aggregate(_grams("h", buckets), F.lit(0.0), lambda s, g: s + F.get("ratios", g))
+    sum_of_ratios = F.aggregate(_grams("h"), F.lit(0.0), lambda s, g: s + F.get("ratios", _bucket(g, bits)))
     df = df.withColumn("ratio", sum_of_ratios / F.greatest(2 * F.size("h"), F.lit(1))).withColumn("n_words", F.size("h").cast("long"))
     df = _with_repeated_words(df.drop("ratios"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
