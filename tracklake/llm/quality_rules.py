@@ -125,9 +125,11 @@ def quality_rules(
     )
     df = df.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")).drop("lines")
     total = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + F.length(w))
-    df = df.withColumn("word_chars", total).withColumn("h", _hashes(F.col("words"))).drop("words").withColumn("ratios", ratios.scalar())
+    df = df.withColumn("word_chars", total).withColumn("h", _hashes(F.col("words"))).drop("words")
+    # Taken together with another figure of ``h``, the ratios are read in place; a column of their own would be copied for every row.
+    df = df.select("*", F.size("h").cast("long").alias("n_words"), ratios.scalar().alias("ratios"))
     sum_of_ratios = F.aggregate(_grams("h"), F.lit(0.0), lambda s, g: s + F.get("ratios", _bucket(g, bits)))
-    df = df.withColumn("ratio", sum_of_ratios / F.greatest(2 * F.size("h"), F.lit(1))).withColumn("n_words", F.size("h").cast("long"))
+    df = df.withColumn("ratio", sum_of_ratios / F.greatest(2 * F.size("h"), F.lit(1)))
     df = _with_repeated_words(df.drop("ratios"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
     # Spark would move a filter on these below the steps above and take them again for it; it moves none past a row number.
