@@ -154,15 +154,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 50_00
     Sequences are filled without gaps from offset 0.  Repeated rows are packed
     each on their own.  Other columns pass through.  No pieces, no rows.
     """
-    keyed = pieces.withColumn("key", F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())).withColumn("size", F.col("length"))
-    keyed = keep(keyed, "pieces")
-    first = keep(_placed(keyed, capacity, group_size, keyed.count()), "packed_pieces")
+    whole = F.struct(*pieces.columns).alias("row")
+    rows = keep(pieces.select(whole, F.col("length").alias("size"), F.monotonically_increasing_id().alias("row_no")), "pieces")
+    # Only sizes go through the groups; rows, which may carry token ids, join their places at the end.
+    sizes = rows.select("row_no", F.xxhash64("row_no").alias("key"), "size")
+    first = keep(_placed(sizes, capacity, group_size, rows.count()), "packed_pieces")
     fill = first.groupBy("bin").agg(F.sum("size").alias("size"))
     partly = fill.where(F.col("size") < capacity).select(F.col("bin").alias("block"), F.xxhash64("bin").alias("key"), "size")
     partly = keep(partly, "open_sequences")
     second = _placed(partly, capacity, group_size, partly.count())
     moved = second.select(F.col("block").alias("bin"), (-1 - F.col("bin")).alias("joined"), F.col("at").alias("shift"))
-    out = first.join(moved, "bin", "left")
-    return out.select(
-        *pieces.columns, F.coalesce("joined", "bin").alias("sequence_id"), (F.col("at") + F.coalesce("shift", F.lit(0))).alias("offset")
+    places = first.join(moved, "bin", "left").select(
+        "row_no", F.coalesce("joined", "bin").alias("sequence_id"), (F.col("at") + F.coalesce("shift", F.lit(0))).alias("offset")
     )
+    return rows.select("row_no", "row").join(places, "row_no").select("row.*", "sequence_id", "offset")
