@@ -78,8 +78,9 @@ def gram_ratios(docs: DataFrame, trusted_ids: DataFrame, bits: int) -> DataFrame
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     hashed = docs.join(F.broadcast(trusted), "doc_id", "left").select(_hashes(words_of(F.col("text"))).alias("h"), "trusted")
-    # Before a plain explode, Spark would build each array once more, to filter out empty ones.
-    grams = hashed.select(F.explode_outer(_grams("h")).alias("gram"), "trusted")
+    # Exploding a ready column is compiled, exploding an expression with a lambda is not.  Before a plain
+    # explode, Spark would build each array once more, to filter out empty ones.
+    grams = hashed.select(_grams("h").alias("grams"), "trusted").select(F.explode_outer("grams").alias("gram"), "trusted")
     counts = grams.groupBy(_bucket(F.col("gram"), bits).alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("t"))
     every = docs.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("bucket"))
     both = every.join(counts, "bucket", "left").na.fill(0, ["n", "t"])
