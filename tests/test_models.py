@@ -133,3 +133,17 @@ def test_keywords_are_a_parameter(spark):
 
     bugs = spark.createDataFrame([(1, "the app is slow, so slow")], "id long, title string")
     assert text.bug_text_features(bugs, {"speed": ["slow"]}).first()["speed_hits"] == 1
+
+
+def test_refresh_scores_with_saved_models_only(spark, sf_small, tmp_path):
+    root = str(tmp_path)
+    models.train_project_risk(spark, sf_small, root=root)
+    first = sorted(map(tuple, models.prediction_refresh(spark, sf_small, root=root).collect()), key=str)
+    runs = ModelRegistry(spark, root).runs().count()
+    assert sorted(map(tuple, models.prediction_refresh(spark, sf_small, root=root).collect()), key=str) == first
+    assert ModelRegistry(spark, root).runs().count() == runs == 1
+    methods = {(model, method) for model, _, _, _, method in first}
+    assert ("project_risk", "forest") in methods and ("task_duration", "heuristic") in methods
+    assert {model for model, method in methods} == {"bug_severity", "task_duration", "project_risk"}
+    risks = {r.project_id: (r.risk_level, float(r.risk_score)) for r in models.predict_project_risk(spark, sf_small, root=root).collect()}
+    assert {i: (label, value) for model, i, label, value, _ in first if model == "project_risk"} == risks

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tracklake import schemas
 from tracklake.functions.percentiles import exact_percentiles
-from tracklake.operators import duplicates, hierarchy, planning
+from tracklake.operators import duplicates, hierarchy, measures, planning
 from tracklake.plans import reports
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (reports.bug_resolution_times, planning.BUG_RESOLUTION_TIMES_SQL),
     (reports.project_schedule_deviation, planning.PROJECT_SCHEDULE_DEVIATION_SQL),
     (reports.story_delivery, planning.STORY_DELIVERY_SQL),
+    (reports.project_scorecard_measures, measures.PROJECT_SCORECARD_MEASURES_SQL),
     (reports.bug_duplicate_candidates, duplicates.BUG_DUPLICATE_CANDIDATES_SQL),
 ]
 
@@ -76,3 +77,25 @@ def test_titles_differ_by_case_and_space_only(spark):
     assert got == {1: (0, 0.8), 2: (0, 1.0), 6: (5, 1.0), 8: (7, 1.0)}
     other = bugs.withColumn("product_id", F.col("id"))
     assert duplicates.bug_duplicate_candidates(other).count() == 0
+
+
+def test_measures_of_two_projects(spark):
+    day = lambda d, h=12: dt.datetime(2024, 5, d, h)
+    projects = _rows(spark, schemas.PROJECTS, {"id": 1}, {"id": 2})
+    done = {"project_id": 1, "status": " Done", "created_at": day(1), "deadline": dt.date(2024, 5, 3)}
+    tasks = _rows(
+        spark, schemas.TASKS, {**done, "id": 1, "finished_date": day(3, 23), "assigned_to": 7, "story_id": 1},
+        {**done, "id": 2, "finished_date": day(4, 0), "assigned_to": 99, "story_id": 2},
+        {"id": 3, "project_id": 1, "assigned_to": 7, "story_id": 1}, {"id": 4, "project_id": 1, "assigned_to": 8, "story_id": 50},
+    )
+    bugs = _rows(
+        spark, schemas.BUGS, {"id": 1, "project_id": 1, "severity": "2", "created_at": day(2), "resolved_at": day(2, 18)},
+        {"id": 2, "project_id": 1, "created_at": day(2), "resolved_at": day(2, 10)},
+    )
+    stories = _rows(spark, schemas.STORIES, {"id": 1, "status": "DONE"}, {"id": 2, "status": "active"})
+    members = _rows(spark, schemas.MEMBERS, {"id": 7}, {"id": 8}, {"id": 9})
+    first, second = measures.project_scorecard_measures(projects, tasks, bugs, stories, members).orderBy("project_id").collect()
+    assert tuple(first)[:6] == (1, 4, 0.5, 0.5, 0.5, 2.0)
+    assert first.on_time_rate == 0.5 and first.cycle_days == pytest.approx((2 + 11 / 24 + 2.5) / 2)
+    assert (first.team_size, first.done_per_member, first.stories_done) == (2, 1.0, 1)
+    assert tuple(second) == (2, 0, None, None, None, None, None, None, 0, None, 0)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.ml import duration, holdout, risk, sales, severity
+from tracklake.ml import duration, holdout, risk, sales, scoring, severity
 from tracklake.ml.registry import ModelRegistry
 from tracklake.session import run_dir
 from tracklake.sources.marts import ResultStore
@@ -120,3 +120,18 @@ def model_training_run(spark: SparkSession, base_dir: str, root: str | None = No
     runs = reg.runs()
     latest = runs.groupBy("model").agg(F.max("version").alias("version"))
     return runs.join(latest, ["model", "version"]).select("model", "samples", "trained", "metric_name", "metric_value")
+
+
+def prediction_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Publish one table of predictions for all bugs, tasks and projects.
+
+    With ``root``, the folder of earlier training runs, this only scores.
+    Without it, the models are trained first, in a new folder.
+    """
+    if root is None:
+        root = run_dir(spark, "prediction_refresh")
+        model_training_run(spark, base_dir, root)
+    inputs = [read_table(spark, base_dir, name) for name in ("bugs", "tasks", "projects")]
+    store = ResultStore(spark, f"{root}/predictions")
+    store.replace("predictions", scoring.score_all(*inputs, ModelRegistry(spark, root)))
+    return store.read("predictions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.expr import DEFAULT_AS_OF
-from tracklake.operators import duplicates, enrich, health, hierarchy, planning
+from tracklake.operators import duplicates, enrich, health, hierarchy, measures, planning
 from tracklake.operators import reports as rep
 from tracklake.sources.tables import read_table
 
@@ -172,3 +172,8 @@ def project_schedule_deviation(spark: SparkSession, base_dir: str, as_of: str =
 
 def story_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.story_delivery(*_t(spark, base_dir, "stories", "tasks"))
+
+
+def project_scorecard_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality, speed, punctuality and output of each project."""
+    return measures.project_scorecard_measures(*_t(spark, base_dir, "projects", "tasks", "bugs", "stories", "members"))
