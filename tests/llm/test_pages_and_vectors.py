@@ -92,3 +92,12 @@ def test_neighbours(spark):
         assert all(abs(s - x[i] @ x[q]) < 1e-9 for i, s in got[q]) and len(got[q]) == 10
     assert len(got) == 150 and hits >= 0.9 * 1500
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_far_vectors_get_all_neighbours(spark):
+    """A few vectors far from a large group fill small leaves of their own."""
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.normal(size=(1500, 6)) * 0.01 + np.eye(6)[k] * 5 for k in range(2)] + [rng.normal(size=(4, 6)) * 0.01 - 9])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id >= 3000"), k=10, recall=0.01).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, got)) == [(k, 10) for k in range(3000, 3004)]

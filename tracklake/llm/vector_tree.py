@@ -78,10 +78,13 @@ class VectorTree:
             todo += [(int(kid), rows[nearest == j]) for j, kid in enumerate(kids) if (nearest == j).any()]
         return leaf
 
-    def search(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in best-first order by inner product with the branches' centres."""
-        score, leaves, queue = self.centre @ query, [], [(0.0, 0)]
-        while queue and len(leaves) < visits:
+    def search(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, enough: int = 0) -> list[int]:
+        """The first ``visits`` leaves in best-first order by inner product with the branches' centres.
+
+        Given how many vectors each leaf has ``held``, it goes on until the leaves hold ``enough``.
+        """
+        score, leaves, queue, n = self.centre @ query, [], [(0.0, 0)], 0
+        while queue and (len(leaves) < visits or (held is not None and n < enough)):
             node = heapq.heappop(queue)[1]
             while node not in self.leaf_of:
                 best, *others = sorted(self.children[node], key=lambda kid: -score[kid])
@@ -89,6 +92,7 @@ class VectorTree:
                     heapq.heappush(queue, (-score[kid], kid))
                 node = best
             leaves.append(self.leaf_of[node])
+            n += 0 if held is None else int(held[leaves[-1]])
         return leaves
 
     def calibrate(self, x: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
@@ -147,7 +151,7 @@ def nearest_neighbours(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.search(q, visits) for q in _matrix(batch.column("v"))] if batch.num_rows else []
+            leaves = [tree.search(q, visits, held, k + 1) for q in _matrix(batch.column("v"))] if batch.num_rows else []
             row = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*leaves, []]).astype(np.int64)), *[c.take(pa.array(row)) for c in batch.columns]],
@@ -155,6 +159,9 @@ def nearest_neighbours(
             )
 
     filed = keep(found.mapInArrow(file, "leaf long, vec_id long, v array<double>"), "filed_vectors")
+    held = np.zeros(len(tree.leaf_of), np.int64)  # as many figures as the sample has leaves, at any table size
+    for leaf, n in filed.groupBy("leaf").count().collect():
+        held[leaf] = n
     in_leaf = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     filed = filed.join(in_leaf, "leaf").select("leaf", part.alias("block"), "vec_id", "v")
