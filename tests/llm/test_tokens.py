@@ -79,3 +79,13 @@ def test_packing_is_gapless_and_tight(spark):
 def test_a_gap_is_filled_exactly():
     bins, offsets = place(np.array([6, 5, 4, 5]), 10)
     assert bins.tolist() == [0, 1, 0, 1] and offsets.tolist() == [0, 0, 6, 5]
+
+
+def test_packed_pieces_keep_their_columns(spark):
+    """Repeated rows, and columns named like those that packing works with."""
+    rows = [(k % 40, 0, 1 + 97 * k % 4096, bytes([k % 40]), -k) for k in range(200)]
+    pieces = spark.createDataFrame(rows + rows[:7], "doc_id long, piece int, length long, ids binary, size long")
+    pieces = pieces.withColumn("row_no", F.lit("x")).withColumn("key", F.lit(None).cast("string"))
+    packed = pack_pieces(pieces, group_size=50)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(map(str, packed.select(pieces.columns).collect())) == sorted(map(str, pieces.collect()))
