@@ -30,6 +30,7 @@ from tracklake.functions.expr import (
     ts_literal,
     word,
 )
+from tracklake.operators.changes import APPLY_BUG_UPDATES_SQL, APPLY_DELETES_SQL, APPLY_INSERTS_SQL, APPLY_TASK_UPDATES_SQL
 
 
 def task_counts(tasks: DataFrame, overdue: str = "started", as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -110,6 +111,23 @@ def project_health(
     )
 
 
+HEALTH_COUNTS = ("task_total", "task_done", "overdue_tasks", "bug_total", "bug_resolved")
+
+
+def project_health_changes(projects: DataFrame, tasks: DataFrame, bugs: DataFrame, new_tasks: DataFrame, new_bugs: DataFrame) -> DataFrame:
+    """Projects whose counts differ between two snapshots of tasks and bugs, with score and risk band of both."""
+    before = project_health(projects, tasks, bugs).alias("b")
+    after = project_health(projects, new_tasks, new_bugs).alias("a")
+    moved = F.lit(False)
+    for c in HEALTH_COUNTS:
+        moved = moved | ~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
+    both = before.join(after, F.col("b.project_id") == F.col("a.project_id")).where(moved)
+    return both.select(
+        "b.project_id", F.col("b.health_score").alias("score_before"), F.col("a.health_score").alias("score_after"),
+        F.col("b.risk_level").alias("risk_before"), F.col("a.risk_level").alias("risk_after"),
+    )
+
+
 def project_health_simple(projects: DataFrame, tasks: DataFrame, bugs: DataFrame) -> DataFrame:
     """Zero-filled counts, rates rounded to 2 places, score 40c + 30b + 30 to 1 place."""
     r = project_rollup(projects, tasks, bugs)
@@ -356,3 +374,21 @@ SELECT (row_number() OVER (ORDER BY efficiency_score DESC, user_id))::INTEGER AS
   efficiency_score, tasks_total, tasks_done, bugs_fixed, bugs_assigned
 FROM p WHERE tasks_total > 0 ORDER BY efficiency_score DESC, user_id LIMIT 10
 """
+
+PROJECT_HEALTH_CHANGES_SQL = f"""
+WITH gone AS (SELECT entity, id FROM ({APPLY_DELETES_SQL}) WHERE outcome = 'deleted'),
+made AS ({APPLY_INSERTS_SQL}),
+new_tasks AS (
+  SELECT u.id, s.project_id, u.status, s.start_date, s.deadline FROM ({APPLY_TASK_UPDATES_SQL}) u JOIN tasks s ON s.id = u.id
+  WHERE u.id NOT IN (SELECT id FROM gone WHERE entity = 'task' AND id IS NOT NULL)
+  UNION ALL SELECT id, project_id, status, NULL, NULL FROM made WHERE entity = 'task'),
+new_bugs AS (
+  SELECT id, project_id, status FROM ({APPLY_BUG_UPDATES_SQL}) WHERE id NOT IN (SELECT id FROM gone WHERE entity = 'bug' AND id IS NOT NULL)
+  UNION ALL SELECT id, project_id, status FROM made WHERE entity = 'bug'),
+b AS ({PROJECT_HEALTH_SQL}),
+a AS (WITH tasks AS (SELECT * FROM new_tasks), bugs AS (SELECT * FROM new_bugs) SELECT * FROM ({PROJECT_HEALTH_SQL}))
+SELECT b.project_id, b.health_score AS score_before, a.health_score AS score_after, b.risk_level AS risk_before, a.risk_level AS risk_after
+FROM a JOIN b ON a.project_id = b.project_id
+WHERE (a.task_total, a.task_done, a.overdue_tasks, a.bug_total, a.bug_resolved)
+  IS DISTINCT FROM (b.task_total, b.task_done, b.overdue_tasks, b.bug_total, b.bug_resolved)
+"""

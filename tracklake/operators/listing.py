@@ -18,6 +18,7 @@ from tracklake.functions.expr import (
     PRIORITY_VALUES,
     SEVERITY_DISPLAY,
     STATUS_DISPLAY,
+    col_of,
     display_label,
     lookup,
     severity_rank,
@@ -260,6 +261,12 @@ def display_labels(bugs: DataFrame, tasks: DataFrame) -> DataFrame:
     return sev.unionByName(st)
 
 
+def line_level(line: Column | str) -> Column:
+    """err, warn or ok, by the words in a log line; a null line is ok."""
+    low = F.lower(col_of(line))
+    return F.when(low.contains("error"), "err").when(low.contains("warn"), "warn").otherwise("ok")
+
+
 def log_levels(logs: DataFrame, last_n: int | None = None, salt_buckets: int = 16) -> DataFrame:
     """Classify log lines as err / warn / ok and trim them to 300 characters.
 
@@ -283,12 +290,8 @@ def log_levels(logs: DataFrame, last_n: int | None = None, salt_buckets: int = 1
         w2 = Window.partitionBy("source").orderBy(F.col("line_no").desc())
         keep = candidates.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= last_n).drop("_r")
         logs = logs.join(keep, ["source", "line_no"], "left_semi")
-    low = F.lower(F.col("line"))
-    level = (
-        F.when(low.contains("error"), "err").when(low.contains("warn"), "warn").otherwise("ok")
-    )
     return logs.select(
-        "source", "line_no", F.coalesce(level, F.lit("ok")).alias("level"),
+        "source", "line_no", line_level("line").alias("level"),
         F.substring(F.col("line"), 1, 300).alias("text"),
     )
 

@@ -224,6 +224,21 @@ def dashboard_stats(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
     return out
 
 
+def task_status_times(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """How long tasks stay in each status, per project."""
+    t = _tables(spark, base_dir, "change_log", "tasks", "bugs")
+    log = changes.normalize_changes(t["change_log"]).checkpoint(eager=True)
+    return history.task_status_times(log, t["tasks"], t["bugs"], as_of, normalized=True)
+
+
+def project_health_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects whose health the change log moves, before and after it."""
+    t = _tables(spark, base_dir, "projects", "tasks", "bugs", "change_log")
+    log = changes.normalize_changes(t["change_log"]).checkpoint(eager=True)
+    new = changes.apply_change_log(log, t["tasks"], t["bugs"], normalized=True)
+    return health.project_health_changes(t["projects"], t["tasks"], t["bugs"], new["tasks"], new["bugs"])
+
+
 def change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every task and bug that the snapshots and the change log tell of."""
     t = _tables(spark, base_dir, "change_log", "tasks", "bugs")

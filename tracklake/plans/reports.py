@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake import schemas
 from tracklake.functions.expr import DEFAULT_AS_OF
-from tracklake.operators import duplicates, enrich, health, hierarchy, measures, planning
+from tracklake.ml import track_record
+from tracklake.operators import duplicates, enrich, health, hierarchy, measures, monitoring, planning
 from tracklake.operators import reports as rep
 from tracklake.sources.tables import read_table
 
@@ -177,3 +179,17 @@ def story_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
 def project_scorecard_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality, speed, punctuality and output of each project."""
     return measures.project_scorecard_measures(*_t(spark, base_dir, "projects", "tasks", "bugs", "stories", "members"))
+
+
+def service_health_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.service_health_hourly(*_t(spark, base_dir, "service_logs"))
+
+
+def data_asset_catalogue(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Volume, completeness, accuracy and growth of each entity table."""
+    return monitoring.data_asset_catalogue(dict(zip(schemas.ENTITY_TABLES, _t(spark, base_dir, *schemas.ENTITY_TABLES))), as_of)
+
+
+def task_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each task's assignee and project had finished before it, and at what cost."""
+    return track_record.task_history_features(*_t(spark, base_dir, "tasks"))

@@ -71,6 +71,8 @@ TOPIC_MESSAGES = _struct(
     ("value", _S), ("timestamp", _TS),
 )
 
+TOPIC_RECEIPTS = _struct(("topic", _S), ("partition", _I), ("offset", _L), ("timestamp", _TS), ("received_at", _TS))
+
 CHANGE_LOG = T.StructType(
     [
         T.StructField("seq", _L, True),
@@ -118,6 +120,7 @@ TABLES: dict[str, T.StructType] = {
     "bugs": BUGS,
     "activities": ACTIVITIES,
     "topic_messages": TOPIC_MESSAGES,
+    "topic_receipts": TOPIC_RECEIPTS,
     "change_log": CHANGE_LOG,
     "dimension_scores": DIMENSION_SCORES,
     "service_logs": SERVICE_LOGS,

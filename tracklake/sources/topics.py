@@ -53,8 +53,10 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     )
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records stored as Parquet, read as a stream (one file or a folder).
+def read_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType = schemas.TOPIC_MESSAGES
+) -> DataFrame:
+    """Topic records stored as Parquet, read as a stream (one file or a folder); receipts, with their ``schema``.
 
     Files dropped into the folder later are picked up by later triggers.  A
     path with wildcards is taken as a pattern; any other matches only itself
@@ -62,7 +64,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """
     path = path.rstrip("/")
     pattern = path if any(ch in path for ch in "*?[") else f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schemas.TOPIC_MESSAGES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(pattern)
