@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import subprocess
 import sys
+import time
 
 import numpy as np
 
@@ -12,6 +13,7 @@ from corpus_pipeline import keep_one_of_each_group
 from tracklake.llm.line_dedup import dedup_lines, repeated_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.shingles import PIECE_BYTES, word_hashes
+from tracklake.llm.tables import keep
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -86,3 +88,16 @@ def test_words_cut_between_pieces():
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs).count() == 0
     assert dedup_lines(no_docs).count() == 0
+
+
+def test_a_kept_table_leaves_no_shuffle_files(spark):
+    def shuffles() -> set[str]:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before = shuffles()
+    counts = keep(spark.range(10_000).selectExpr("id % 1000 as k").repartition(7, "k").groupBy("k").count(), "counts")
+    end = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before and counts.count() == 1000
