@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import re
 import subprocess
 import sys
@@ -10,10 +11,12 @@ import time
 import numpy as np
 
 from corpus_pipeline import keep_one_of_each_group
+from tracklake.llm import ngram_join
 from tracklake.llm.line_dedup import dedup_lines, repeated_lines
 from tracklake.llm.ngram_join import near_duplicates
 from tracklake.llm.shingles import PIECE_BYTES, word_hashes
 from tracklake.llm.tables import keep
+from tracklake.session import shared_dir
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -101,3 +104,11 @@ def test_a_kept_table_leaves_no_shuffle_files(spark):
     while shuffles() - before and time.monotonic() < end:
         time.sleep(0.1)
     assert not shuffles() - before and counts.count() == 1000
+
+
+def test_compared_ngrams_are_deleted_before_the_next(spark, odd_docs, monkeypatch):
+    folders = f"{shared_dir(spark).removeprefix('file:')}/tracklake/*_fragments/*"
+    found, fragments = [], ngram_join._fragments
+    monkeypatch.setattr(ngram_join, "_fragments", lambda *args: found.append(glob.glob(folders)) or fragments(*args))
+    near_duplicates(odd_docs, 4, 0.85)
+    assert found == [[], [], []]
