@@ -99,3 +99,8 @@ def test_measures_of_two_projects(spark):
     assert first.on_time_rate == 0.5 and first.cycle_days == pytest.approx((2 + 11 / 24 + 2.5) / 2)
     assert (first.team_size, first.done_per_member, first.stories_done) == (2, 1.0, 1)
     assert tuple(second) == (2, 0, None, None, None, None, None, None, 0, None, 0)
+
+
+def test_duplicates_do_not_depend_on_how_rarity_is_counted(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(duplicates, "BUCKETS", 3)
+    assert_same(reports.bug_duplicate_candidates(spark, odd_dir), duck(odd_dir), duplicates.BUG_DUPLICATE_CANDIDATES_SQL)

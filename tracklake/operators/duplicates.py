@@ -1,9 +1,10 @@
 """Bugs whose title nearly repeats an older bug of the same product.
 
 Titles are compared by their sets of adjacent character pairs.  The join is
-exact without comparing all titles: pairs are put in one order per product,
-rarest first, and two sets as similar as asked must share one of their first
-few.  Bugs with equal sets count as one from the start, since the oldest of
+exact without comparing all titles: pairs are put in one order, rarest first,
+and two sets as similar as asked must share one of their first few.  Rarity is
+counted in ``BUCKETS`` hash buckets; it decides how much work the join has, never
+its result, and lets every title be put in order where it is.  Bugs with equal sets count as one from the start, since the oldest of
 them is the closest older bug of all others.
 """
 
@@ -12,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKETS = 4096
+
+
+def _bucket(feature: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(feature), F.lit(BUCKETS)).cast("int")
+
 
 def title_features(title: str) -> F.Column:
     """Distinct pairs of adjacent characters, in lower case and without white space; the character itself if there is one only."""
@@ -33,18 +40,18 @@ def bug_duplicate_candidates(bugs: DataFrame, min_similarity: float = 0.8) -> Da
     sets = featured.groupBy("product", "features").agg(F.min("id").alias("first")).withColumn("n", F.size("features")).checkpoint(eager=True)
     copies = featured.join(sets, ["product", "features"]).where("id != first").select("id", F.col("first").alias("duplicate_of"), F.lit(1.0).alias("similarity"))
 
-    features = sets.select("product", "first", "n", F.explode("features").alias("feature"))
-    shared = features.groupBy("product", "feature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    ranked = features.join(shared, ["product", "feature"]).groupBy("product", "first", "n").agg(
-        F.array_sort(F.collect_list(F.struct("sets", "feature"))).alias("common")
-    )
-    # Features of one set only come first in the order, and lead to nobody.
-    first_few = F.col("n") - F.ceil(min_similarity * F.col("n") - 1e-9) + 1 - (F.col("n") - F.size("common"))
-    prefix = ranked.select("product", "first", "n", F.explode(F.slice("common", F.lit(1), F.greatest(first_few, F.lit(0)).cast("int"))).alias("f"))
-    prefix = prefix.select("product", F.col("f.feature").alias("feature"), "first", "n")
+    counts = dict(sets.select(F.explode("features").alias("f")).groupBy(_bucket(F.col("f"))).count().collect())
+    counts = F.split(F.lit(",".join(str(counts.get(k, 0)) for k in range(BUCKETS))), ",").cast("array<long>")
+    ordered = F.array_sort(F.transform("features", lambda f: F.struct(F.get(counts, _bucket(f)).alias("sets"), f.alias("feature"))))
+    first_few = (F.col("n") - F.ceil(min_similarity * F.col("n") - 1e-9) + 1).cast("int")
+    prefix = sets.select("product", "first", "n", F.posexplode(F.slice(ordered, F.lit(1), first_few)).alias("at", "f"))
+    # A feature of one set leads to nobody.
+    prefix = prefix.where("f.sets > 1").select("product", F.col("f.feature").alias("feature"), "first", "n", "at")
     new, old = prefix.alias("new"), prefix.alias("old")
-    near_size = (F.col("old.n") >= min_similarity * F.col("new.n") - 1e-9) & (F.col("new.n") >= min_similarity * F.col("old.n") - 1e-9)
-    pairs = new.join(old, ["product", "feature"]).where((F.col("old.first") < F.col("new.first")) & near_size)
+    # What two sets can have in common from the first shared feature on must be enough; this bounds their sizes too.
+    need = min_similarity / (1 + min_similarity) * (F.col("new.n") + F.col("old.n")) - 1e-9
+    possible = F.least(F.col("new.n") - F.col("new.at"), F.col("old.n") - F.col("old.at")) >= need
+    pairs = new.join(old, ["product", "feature"]).where((F.col("old.first") < F.col("new.first")) & possible)
     pairs = pairs.select(F.col("new.first").alias("id"), F.col("old.first").alias("duplicate_of")).distinct()
 
     mine, theirs = (sets.select(F.col("first").alias(c), F.col("features").alias(f)) for c, f in (("id", "a"), ("duplicate_of", "b")))
