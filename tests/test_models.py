@@ -63,6 +63,11 @@ def test_duration_model_beats_baseline(spark, sf_small):
     assert pred.where("range_low > predicted_hours or predicted_hours > range_high").count() == 0
 
 
+def test_tree_figures_leave_room_in_an_executor():
+    """Each of four running tasks may hold as much; together no more than a gigabyte."""
+    assert 4 * max(sales.TREE_TUNING["maxMemoryInMB"], severity.TREE_TUNING["maxMemoryInMB"]) <= 1024
+
+
 def test_risk_model_laws(spark, sf_small):
     from tracklake.ml import risk
 
