@@ -79,6 +79,27 @@ def test_odd_texts_and_slices(spark, corpus, monkeypatch, slice_grams):
     assert {r.doc_id for r in model.predict(docs, reject=True).where("lang_pred = 'und'").collect()} == {3, 4, 5, 8}
 
 
+def test_every_labelled_text_calibrates(spark, corpus, monkeypatch):
+    many = corpus.crossJoin(spark.range(20).select(F.col("id").alias("k"))).select("doc_id", "lang", F.concat_ws(" ", "text", F.lit("cat"), F.expr("repeat('mat ', cast(k as int))")).alias("text"))
+    seen, calibrate = [], li.calibrate
+    monkeypatch.setattr(li, "calibrate", lambda tried, langs: seen.append(tried.count()) or calibrate(tried, langs))
+    model = li.train_language_id(many)
+    assert seen == [many.select("text").distinct().count()] and seen[0] > 5000
+    assert set(model.usual) == {"de", "en"}
+
+
+def test_calibration_equals_plain_sums(spark):
+    rng = random.Random(3)
+    rows = [(lang, 10, [30 + 20 * rng.random() - 9 * (lang == x) for x in ("de", "en")]) for lang in ("de", "en") for _ in range(40)]
+    found, usual = li.calibrate(spark.createDataFrame(rows, "lang string, n_symbols long, bits array<double>"), ["de", "en"])
+
+    def fit(sharpness):
+        return sum(math.log(1e-9 + 1 / sum(math.exp(-sharpness * (b - bits[lang == "en"]) / n) for b in bits)) for lang, n, bits in rows)
+
+    assert found == max((2.0 ** k for k in range(-2, 7)), key=fit)
+    assert usual == {x: max(bits[k] / n for lang, n, bits in rows if lang == x) for k, x in enumerate(("de", "en"))}
+
+
 def test_nothing_labelled(spark, corpus):
     model = li.train_language_id(corpus.withColumn("lang", F.lit(None).cast("string")))
     assert model.predict(corpus).where("lang_pred = 'und' and score = 0").count() == 300
