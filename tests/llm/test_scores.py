@@ -53,6 +53,13 @@ def test_ratio_equals_plain_sums(spark):
     assert {r.doc_id: round(r.ratio, 9) for r in rows} == {i: round(x, 9) for i, x in want.items()}
 
 
+def test_every_trusted_document_counts(spark):
+    """Where all documents are trusted, their n-grams are as frequent as in the corpus, and all ratios are 0."""
+    docs = spark.range(21_000).selectExpr("id as doc_id", "concat('only', id, ' here ', id % 7) as text")
+    rows = quality_rules(docs, docs.selectExpr("doc_id", "1 as quality", "0 as toxic"))
+    assert rows.where("abs(ratio) > 1e-9").count() == 0
+
+
 def test_word_order_counts(spark):
     rng = random.Random(4)
     text = "we read the long report and then wrote a short answer to it because nobody else had time".split()
