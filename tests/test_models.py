@@ -63,6 +63,26 @@ def test_duration_model_beats_baseline(spark, sf_small):
     assert pred.where("range_low > predicted_hours or predicted_hours > range_high").count() == 0
 
 
+def test_duration_trees_train_on_few_rows_that_stand_for_all(spark, monkeypatch):
+    tasks = spark.range(6000).selectExpr(
+        "id", "1.0 + id % 7 as estimate", "'high' as priority", "id % 3 as project_id", "id % 2 as assigned_to", "2.0 + id % 7 + id % 5 as consumed"
+    )
+    seen, spread = [], duration.spread
+    monkeypatch.setattr(duration, "spread", lambda rows, count: seen.append(rows) or spread(rows, count))
+    assert duration.train(tasks).first().r2 > 0
+    rows = seen[0].toPandas()
+    assert len(rows) == 7 * 3 * 2 and rows["rows"].sum() == tasks.where(~duration.in_holdout("id")).count()
+    assert all(seen[0].schema[name].metadata["ml_attr"]["type"] == "numeric" for name in duration.RANGES)
+
+
+def test_ranges_hold_about_as_many_rows_each():
+    assert duration.range_cuts([1.0, 1.0, 2.0, 5.0]) == [1.5, 3.5]
+    assert duration.range_cuts([float(k) for k in range(3200)]) == [100 * k - 0.5 for k in range(1, 32)]
+    # A third of the rows share one value; the cuts it leaves go to the next values.
+    heavy = duration.range_cuts([0.0] * 1600 + [float(k) for k in range(1, 3201)])
+    assert len(heavy) == 31 and heavy[:3] == [0.5, 1.5, 2.5]
+
+
 def test_tree_figures_leave_room_in_an_executor():
     """Each of four running tasks may hold as much; together no more than a gigabyte."""
     assert 4 * max(sales.TREE_TUNING["maxMemoryInMB"], severity.TREE_TUNING["maxMemoryInMB"]) <= 1024
