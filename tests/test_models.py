@@ -83,6 +83,13 @@ def test_ranges_hold_about_as_many_rows_each():
     assert len(heavy) == 31 and heavy[:3] == [0.5, 1.5, 2.5]
 
 
+def test_severity_trees_keep_only_what_they_read(spark, sf_small, monkeypatch):
+    kept, spread = [], severity.spread
+    monkeypatch.setattr(severity, "spread", lambda rows, count: kept.append(rows.columns) or spread(rows, count))
+    assert severity.train(read_table(spark, sf_small, "bugs")).first().trained
+    assert kept == [["label_idx", "features"]]
+
+
 def test_tree_figures_leave_room_in_an_executor():
     """Each of four running tasks may hold as much; together no more than a gigabyte."""
     assert 4 * max(sales.TREE_TUNING["maxMemoryInMB"], severity.TREE_TUNING["maxMemoryInMB"]) <= 1024
