@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracklake.llm import queries
 from tracklake.llm.passage_quality import fit, passage_figures, train_passage_quality
 from tracklake.llm.quality_rules import quality_rules
-from tracklake.llm.toxicity import LexiconMatcher, _Hits, context_features, toxicity
+from tracklake.llm.toxicity import LexiconMatcher, _Hits, context_features, toxicity, train_toxicity
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -94,6 +94,15 @@ def test_held_out_documents(spark, query, label):
     assert share[0] > 0.95 and share[1] > 0.8
 
 
+def test_a_text_counts_once_for_a_stem(spark):
+    """Of these made-up texts, two fifths of the toxic ones have many words that begin alike, a fifth of the others one."""
+    alike = lambda k: [12 * (k // 2 % 5 < 2), 1 * (k // 2 % 5 == 0)][k % 2]
+    rows = [(k, " ".join([("rascal", "friend")[k % 2], *(f"thsh{chr(97 + (k + j) % 26)}" for j in range(alike(k)))])) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    terms = train_toxicity(docs, docs.selectExpr("doc_id", "1 as quality", "cast(1 - doc_id % 2 as int) as toxic")).terms
+    assert "rascal" in terms and "thsh*" not in terms
+
+
 def test_misspellings_and_quotations():
     matcher = LexiconMatcher({"rascal": 2.0, "knav*": 1.0, "oaf": 3.0})
     assert [matcher(w) for w in ("rascal", "rasccal", "rascl", "rasxal", "rasca")] == [(2.0, 0)] + [(2.0, 1)] * 4
