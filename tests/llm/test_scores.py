@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklake.llm import queries
 from tracklake.llm.passage_quality import fit, passage_figures, train_passage_quality
-from tracklake.llm.quality_rules import quality_rules
+from tracklake.llm.quality_rules import gram_ratios, quality_rules
 from tracklake.llm.toxicity import LexiconMatcher, _Hits, context_features, toxicity, train_toxicity
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -60,6 +60,18 @@ def test_every_trusted_document_counts(spark):
     assert rows.where("abs(ratio) > 1e-9").count() == 0
 
 
+def test_counting_leaves_texts_in_place(spark):
+    """Ids of trusted documents go to the texts; texts are not shuffled to the ids, however large they are."""
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('only ', id) as text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = gram_ratios(docs, docs.select("doc_id").where("doc_id < 200"), 10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(doc_id" not in plan
+
+
 def test_word_order_counts(spark):
     rng = random.Random(4)
     text = "we read the long report and then wrote a short answer to it because nobody else had time".split()
