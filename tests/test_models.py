@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
@@ -95,6 +97,20 @@ def test_tree_figures_leave_room_in_an_executor():
     assert 4 * max(sales.TREE_TUNING["maxMemoryInMB"], severity.TREE_TUNING["maxMemoryInMB"]) <= 1024
 
 
+def test_forest_grows_in_parts(spark):
+    """100 trees, of which few need figures of every row at a time; a saved forest predicts the mean of its parts."""
+    forest = dict(sales._candidates(1.0, 100))["forest"]
+    assert sum(part.getNumTrees() for part in forest) == 100 and max(part.getNumTrees() for part in forest) <= 10
+    assert len({part.getSeed() for part in forest}) == len(forest) and {part.getMaxDepth() for part in forest} == {15}
+    rows = spark.range(200).selectExpr("id % 9 as x", "cast(id % 9 * 3 as double) as target")
+    assembler = VectorAssembler(inputCols=["x"], outputCol="features")
+    model = sales._fitted(assembler, forest[:2], assembler.transform(rows).drop("x"))
+    folder = tempfile.mkdtemp(prefix="forest-") + "/model"
+    model.write().save(folder)
+    got = PipelineModel.load(folder).transform(rows)
+    assert got.where("abs(prediction - (_forest_0 + _forest_1) / 2) > 1e-9 or abs(prediction - target) > 3").count() == 0
+
+
 def test_risk_model_laws(spark, sf_small):
     from tracklake.ml import risk
 
