@@ -65,6 +65,18 @@ def test_copies_of_short_lines_go(spark):
     assert {r.doc_id: r.text for r in dedup_lines(docs).collect()} == {1: "All rights reserved.\n\nOne", 2: "Two\n", 3: "rights reserved."}
 
 
+def test_lines_are_compared_without_python_workers(odd_docs, monkeypatch):
+    monkeypatch.delattr(type(odd_docs), "mapInArrow")
+    monkeypatch.delattr(type(odd_docs), "mapInPandas")
+    assert repeated_lines(odd_docs).count() > 0
+
+
+def test_only_ascii_letters_lose_their_case(spark):
+    rows = [(1, "\u00c9t\u00e9 A b"), (2, " \u00c9T\u00e9\ta  B\r"), (3, "\u00e9t\u00e9 a b")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [2]
+
+
 def test_dedup_keeps_rows_and_columns(odd_docs):
     out = dedup_lines(odd_docs)
     assert out.columns == [*odd_docs.columns, "n_removed"] and out.count() == odd_docs.count()
